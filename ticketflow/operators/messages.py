@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from ticketflow import schemas as s
+from ticketflow.operators.materialize import select_once
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
@@ -35,11 +36,6 @@ def encode_messages(tickets: DataFrame) -> DataFrame:
     )
 
 
-def payload_variant(value: Column) -> Column:
-    """The payload (binary or text) parsed as a VARIANT, NULL if not JSON."""
-    return F.try_parse_json(value.cast("string"))
-
-
 def _kind(v: Column, path: str) -> Column:
     """JSON type name of the member at `path`: NULL when absent, VOID when null."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -77,8 +73,20 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
-def valid_payload(value: Column) -> Column:
-    """True when `value` is UTF-8 text of one JSON object that fits the ticket schema.
+def _payload(value: Column) -> Column:
+    """The payload as a VARIANT when it is UTF-8 text of one JSON value, else NULL."""
+    text = value.cast("string")
+    whole_text = (
+        value.isNotNull()
+        & F.is_valid_utf8(text)
+        # The parser stops after the first JSON value; an object must also end the text.
+        & F.rtrim(text).endswith("}")
+    )
+    return F.when(whole_text, F.try_parse_json(text))
+
+
+def fits_ticket_schema(v: Column) -> Column:
+    """True when the VARIANT `v` is a JSON object that fits the ticket schema.
 
     summonsNumber and plateID must be strings; the five required records must
     be objects (possibly empty); every other known member that is present and
@@ -87,13 +95,8 @@ def valid_payload(value: Column) -> Column:
     null, need both their integer leaves. Names are case-sensitive and
     unknown members are ignored. Never NULL.
     """
-    text = value.cast("string")
-    v = F.try_parse_json(text)
     checks = [
-        value.isNotNull(),
-        F.is_valid_utf8(text),
-        # The parser stops after the first JSON value; an object must also end the text.
-        F.rtrim(text).endswith("}"),
+        v.isNotNull(),
         _is_object(F.schema_of_variant(v)),
         _fits(v, "$.summonsNumber", StringType()),
         _fits(v, "$.plateID", StringType()),
@@ -119,18 +122,47 @@ def valid_payload(value: Column) -> Column:
     return F.coalesce(_all(checks), F.lit(False))
 
 
+def valid_payload(value: Column) -> Column:
+    """True when a raw payload (binary or text) holds a ticket that fits the schema.
+
+    For single use; jobs over many rows parse each payload once with
+    `parsed_messages` and test the parsed column with `fits_ticket_schema`.
+    """
+    return fits_ticket_schema(_payload(value))
+
+
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """Messages with a `payload` VARIANT column, each payload parsed exactly once.
+
+    `payload` is NULL when the value is NULL, not UTF-8, or not a single JSON
+    value. Later validity filters and decoding read the parsed column instead
+    of re-parsing the text for every member they inspect.
+    """
+    return select_once(
+        messages,
+        *[F.col(c) for c in messages.columns],
+        _payload(F.col("value")).alias("payload"),
+    )
+
+
 def _ticket_ddl(schema: StructType) -> str:
     return schema.simpleString()
 
 
+def _as_ticket(v: Column) -> Column:
+    return F.try_variant_get(v, "$", _ticket_ddl(s.TICKET))
+
+
 def decode_payload(value: Column) -> Column:
     """The payload cast to the ticket struct; unknown members are dropped."""
-    return F.try_variant_get(payload_variant(value), "$", _ticket_ddl(s.TICKET))
+    return _as_ticket(_payload(value))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """One row per message: partition, offset and whether its payload is valid."""
-    return messages.select("partition", "offset", valid_payload(F.col("value")).alias("valid"))
+    return parsed_messages(messages).select(
+        "partition", "offset", fits_ticket_schema(F.col("payload")).alias("valid")
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -141,14 +173,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def admitted_tickets(messages: DataFrame) -> DataFrame:
     """Tickets decoded from the messages whose payloads validate; repeats kept."""
     return (
-        messages.where(valid_payload(F.col("value")))
-        .select(decode_payload(F.col("value")).alias("t"))
+        parsed_messages(messages)
+        .where(fits_ticket_schema(F.col("payload")))
+        .select(_as_ticket(F.col("payload")).alias("t"))
         .select("t.*")
     )
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payloads fail validation: partition, offset and raw value."""
-    return messages.where(~valid_payload(F.col("value"))).select(
-        "partition", "offset", F.col("value").cast("string").alias("value")
+    return (
+        parsed_messages(messages)
+        .where(~fits_ticket_schema(F.col("payload")))
+        .select("partition", "offset", F.col("value").cast("string").alias("value"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow import schemas as s
+from ticketflow.operators.materialize import select_once
 from ticketflow.functions import (
     canonical_color,
     clamped_date,
@@ -116,11 +117,12 @@ def parse_tickets(lines: DataFrame, line: str = "line") -> DataFrame:
     per accepted line, repeats kept. Works on batch and streaming input.
     """
     fields = "__fields"
-    return (
-        lines.where(accepted_line(F.col(line)))
-        .select(split_fields(F.col(line)).alias(fields))
-        .select(*_ticket_columns(F.col(fields)))
+    split = lines.where(accepted_line(F.col(line))).select(
+        split_fields(F.col(line)).alias(fields)
     )
+    # Filters on ticket columns (every summary has some) must not be pushed
+    # back into the split: build each ticket once per line.
+    return select_once(split, *_ticket_columns(F.col(fields)))
 
 
 def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:

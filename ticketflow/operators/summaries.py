@@ -200,3 +200,69 @@ def rollup_reasons(location_reason_partials: DataFrame) -> DataFrame:
     return location_reason_partials.groupBy(F.col("reason").alias("description")).agg(
         F.sum("count").cast("bigint").alias("count")
     )
+
+
+def compact_all(partials: DataFrame) -> DataFrame:
+    """Merge all-summary partial rows to one row per summary and key (BIGINT counts)."""
+    keys = ["summary", *dict(s.SUMMARY_KEYS)]
+    return partials.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def to_summary_rows(table: DataFrame, name: str) -> DataFrame:
+    """One summary's table (its own schema) in the all-summary layout."""
+    spec = SUMMARIES[name]
+    return table.select(
+        F.lit(name).alias("summary"),
+        *[
+            (F.col(k) if k in spec.key_names else F.lit(None)).cast(t).alias(k)
+            for k, t in s.SUMMARY_KEYS
+        ],
+        F.col("count").cast("bigint").alias("count"),
+    )
+
+
+def output_rows(partials: DataFrame) -> DataFrame:
+    """Compact all-summary partial rows into the rows of the nine output tables.
+
+    Each partial row feeds the output of its summary; location and reason rows
+    also feed the reason table (reasons summed over locations). One
+    aggregation builds every output, keyed by `output_table` with NULL for
+    key columns a table lacks. The month table keeps an INT-range count and
+    fails rather than wrap.
+    """
+    output_keys = dict(s.OUTPUT_KEYS)
+
+    def row(table: Column, keys: dict[str, Column]) -> Column:
+        return F.struct(
+            table.alias("output_table"),
+            *[keys.get(k, F.lit(None)).cast(t).alias(k) for k, t in output_keys.items()],
+            F.col("count").cast("bigint").alias("count"),
+        )
+
+    table_of = F.create_map(
+        *[x for spec in SUMMARIES.values() for x in (F.lit(spec.name), F.lit(spec.output_table))]
+    )
+    own_table = F.try_element_at(table_of, F.col("summary"))
+    candidates = F.array(
+        F.when(own_table.isNotNull(), row(own_table, {k: F.col(k) for k, _ in s.SUMMARY_KEYS})),
+        F.when(
+            F.col("summary") == "location_reason",
+            row(F.lit(REASON_OUTPUT), {"description": F.col("reason")}),
+        ),
+    )
+    emitted = F.filter(candidates, lambda r: r.isNotNull())
+    totals = (
+        partials.select(F.explode(emitted).alias("r"))
+        .select("r.*")
+        .groupBy("output_table", *output_keys)
+        .agg(F.sum("count").alias("total"))
+    )
+    month_table = SUMMARIES["month"].output_table
+    return totals.select(
+        "output_table",
+        *output_keys,
+        F.when(F.col("output_table") == month_table, checked_int(F.col("total")))
+        .otherwise(F.col("total"))
+        .cast("bigint")
+        .alias("count"),
+    )

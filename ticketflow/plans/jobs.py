@@ -22,7 +22,8 @@ from ticketflow import schemas as s
 from ticketflow.operators import messages as msg
 from ticketflow.operators import parse
 from ticketflow.operators import reports as rep
-from ticketflow.operators.summaries import SUMMARIES, compact, summarize
+from ticketflow.operators.materialize import spread
+from ticketflow.operators.summaries import SUMMARIES, compact, compact_all, summarize
 from ticketflow.operators.summaries import rollup_reasons as rollup
 from ticketflow.plans.refresh import partial_paths, read_outputs
 from ticketflow.plans.refresh import refresh_all as refresh_outputs
@@ -36,7 +37,7 @@ from ticketflow.sources.messages import (
     read_message_log,
     read_message_stream as message_stream,
 )
-from ticketflow.sources.tables import read_partials
+from ticketflow.sources.tables import read_partials, read_summaries_partials, summary_partials_path
 from ticketflow.sources.tables import read_summary as read_stored_summary
 from ticketflow.streaming.summaries import drain, start_summary_stream, write_summary_batch
 
@@ -44,7 +45,7 @@ from ticketflow.streaming.summaries import drain, start_summary_stream, write_su
 # ---------------------------------------------------------------- inputs
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return export_lines(table(spark, folder, "ticket_lines"))
+    return spread(export_lines(table(spark, folder, "ticket_lines")))
 
 
 def _tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def _tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "ticket_messages")
+    return spread(table(spark, folder, "ticket_messages"))
 
 
 def _partials(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,34 +123,15 @@ def monthly_counts_from_files(spark: SparkSession, folder: str, year: int = 2015
 
 def _summaries_table(spark: SparkSession, base: str) -> DataFrame:
     """The partial tables under `base`, summed per summary and key, as one table."""
-    parts = []
-    key_types = dict(s.SUMMARY_KEYS)
-    for name, spec in SUMMARIES.items():
-        partials = read_partials(spark, f"{base}/{spec.partial_table}", spec.schema)
-        if partials is None:
-            continue
-        merged = compact(partials, name)
-        parts.append(
-            merged.select(
-                F.lit(name).alias("summary"),
-                *[
-                    (F.col(k) if k in spec.key_names else F.lit(None)).cast(t).alias(k)
-                    for k, t in key_types.items()
-                ],
-                F.col("count").cast("bigint").alias("count"),
-            )
-        )
-    if not parts:
+    partials = read_summaries_partials(spark, base)
+    if partials is None:
         return spark.createDataFrame([], s.SUMMARIES)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return compact_all(partials)
 
 
 def backfill_summaries(tickets: DataFrame, base: str, batch_id: int = 0) -> None:
     """Write the eight summaries of a ticket table as one batch of partial tables."""
-    write_summary_batch(tickets, batch_id, base, list(SUMMARIES))
+    write_summary_batch(tickets, batch_id, base)
 
 
 def backfill_summaries_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +233,10 @@ def _stream_partials_job(name: str):
         base = work_folder(spark, f"stream-{name}")
         stream_summaries_into(spark, _messages_path(folder), base, names=[name])
         spec = SUMMARIES[name]
-        return compact(read_partials(spark, f"{base}/{spec.partial_table}", spec.schema), name)
+        partials = read_partials(spark, summary_partials_path(base, name), spec.schema)
+        if partials is None:
+            return spark.createDataFrame([], spec.schema)
+        return compact(partials, name)
 
     job.__name__ = f"stream_{name}_partials"
     job.__doc__ = (

@@ -6,6 +6,10 @@ from all of its partials and replaces the previous version. Partial tables
 are only read, never changed or deleted. An absent or empty partial table
 leaves its previous output in place.
 
+The nine outputs are stored as one dataset partitioned by `output_table`, so
+a refresh is one read, one aggregation and one write, and a report reads
+only its own table's folder.
+
 Overwrites are not atomic across tables: run reports after a refresh, not
 during one.
 """
@@ -20,8 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketflow import schemas as s
-from ticketflow.operators.summaries import REASON_OUTPUT, SUMMARIES, compact, rollup_reasons
-from ticketflow.sources.tables import overwrite_summary, read_summary
+from ticketflow.operators.summaries import (
+    REASON_OUTPUT,
+    SUMMARIES,
+    compact,
+    output_rows,
+    rollup_reasons,
+    to_summary_rows,
+)
+from ticketflow.sources.tables import overwrite_summary, read_summaries_partials, read_summary
 
 
 @dataclass(frozen=True)
@@ -57,9 +68,12 @@ OUTPUT_TABLES: dict[str, OutputTable] = {
 }
 
 
-def partial_paths(base: str, suffix: str = "") -> dict[str, str]:
-    """Paths of the eight partial tables stored as `<base>/<table><suffix>`."""
-    return {spec.partial_table: f"{base}/{spec.partial_table}{suffix}" for spec in SUMMARIES.values()}
+def partial_paths(folder: str, suffix: str = "") -> dict[str, str]:
+    """Paths of eight separate partial tables stored as `<folder>/<table><suffix>`."""
+    return {
+        spec.partial_table: f"{folder}/{spec.partial_table}{suffix}"
+        for spec in SUMMARIES.values()
+    }
 
 
 def refresh_table(
@@ -84,31 +98,57 @@ def refresh_table(
     return True
 
 
+def _long_partials(spark: SparkSession, partials: str | dict[str, str]) -> DataFrame | None:
+    """Partial rows in the all-summary layout, from one dataset or separate tables."""
+    if isinstance(partials, str):
+        return read_summaries_partials(spark, partials)
+    by_table = {spec.partial_table: spec for spec in SUMMARIES.values()}
+    parts = []
+    for table_name, path in partials.items():
+        spec = by_table[table_name]
+        rows = read_summary(spark, path, spec.schema)
+        if rows is not None:
+            parts.append(to_summary_rows(rows, spec.name))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def refresh_all(
     spark: SparkSession,
     partials: str | dict[str, str],
     output_base: str,
     outputs: list[str] | None = None,
-) -> dict[str, bool]:
-    """Rebuild the output tables under `output_base/<name>` from the partials.
-
-    `partials` is either a folder holding the partial tables by name, or a
-    mapping from partial table name to its path. Returns, per output, whether
-    it was rewritten.
+) -> None:
+    """Rebuild the output tables at `output_base/output_table=<name>`.
+
+    `partials` is either a base folder whose `partials` dataset the streaming
+    or backfill jobs wrote, or a mapping from partial table name to the path
+    of a separate partial table. All outputs come from one read of the
+    partials, one aggregation and one write; the write replaces exactly the
+    tables that have rows, so an output whose partials are absent or empty
+    keeps its previous version. Partials are only read.
     """
-    paths = partial_paths(partials) if isinstance(partials, str) else partials
-    done = {}
-    for name in outputs or list(OUTPUT_TABLES):
-        table = OUTPUT_TABLES[name]
-        done[name] = refresh_table(
-            spark, paths[table.partial_table], f"{output_base}/{name}", name
-        )
-    return done
+    rows = _long_partials(spark, partials)
+    if rows is None:
+        return
+    merged = output_rows(rows)
+    if outputs is not None:
+        merged = merged.where(F.col("output_table").isin(*outputs))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("output_table")
+        .parquet(output_base)
+    )
 
 
 def read_output(spark: SparkSession, output_base: str, name: str) -> DataFrame | None:
     """One stored output table with its schema, or None when absent."""
-    return read_summary(spark, f"{output_base}/{name}", OUTPUT_TABLES[name].schema)
+    return read_summary(spark, f"{output_base}/output_table={name}", OUTPUT_TABLES[name].schema)
 
 
 def read_outputs(spark: SparkSession, output_base: str) -> DataFrame:
@@ -116,19 +156,7 @@ def read_outputs(spark: SparkSession, output_base: str) -> DataFrame:
 
     Key columns a table lacks are NULL; absent tables contribute no rows.
     """
-    parts = []
-    for name in OUTPUT_TABLES:
-        df = read_output(spark, output_base, name)
-        if df is None:
-            continue
-        cols = [F.lit(name).alias("output_table")]
-        for f in s.OUTPUTS.fields[1:]:
-            src = F.col(f.name) if f.name in df.columns else F.lit(None)
-            cols.append(src.cast(f.dataType).alias(f.name))
-        parts.append(df.select(*cols))
-    if not parts:
+    rows = read_summary(spark, output_base, s.OUTPUTS)
+    if rows is None:
         return spark.createDataFrame([], s.OUTPUTS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return rows

@@ -4,6 +4,12 @@ A partial table is a Parquet folder partitioned by `batch_id`; writing a
 batch replaces only that batch's partition, so a replayed micro-batch
 overwrites its earlier rows instead of adding to them. A compacted table is a
 plain Parquet folder replaced as a whole.
+
+The streaming and backfill jobs keep all eight partial tables in one dataset,
+`<base>/partials`, partitioned by `summary` and `batch_id`: a micro-batch is
+then one distributed write and one commit, and the partial table of one
+summary is the folder `<base>/partials/summary=<name>` (or the dataset
+filtered on `summary`, which Spark prunes to that folder).
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketflow.schemas import SUMMARIES
+
 # Read errors that mean "there is no table here yet".
 _ABSENT = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -72,3 +80,33 @@ def read_partials(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*cols, F.col("batch_id").cast("bigint").alias("batch_id"))
+
+
+def partials_path(base: str) -> str:
+    """The dataset holding every summary's partial rows under `base`."""
+    return f"{base}/partials"
+
+
+def summary_partials_path(base: str, summary: str) -> str:
+    """The partial table of one summary inside the dataset under `base`."""
+    return f"{partials_path(base)}/summary={summary}"
+
+
+def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> None:
+    """Store one micro-batch of all-summary rows (`summary`, keys, `count`) at once.
+
+    One write replaces exactly the `(summary, batch_id)` partitions the batch
+    produces, so a replayed batch id overwrites its earlier rows.
+    """
+    tagged = summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (
+        tagged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("summary", "batch_id")
+        .parquet(partials_path(base))
+    )
+
+
+def read_summaries_partials(spark: SparkSession, base: str) -> DataFrame | None:
+    """Every summary's partial rows under `base`, with `batch_id`; None when absent."""
+    return read_partials(spark, partials_path(base), SUMMARIES)

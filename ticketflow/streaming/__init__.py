@@ -2,9 +2,8 @@
 
 from ticketflow.streaming.summaries import (
     drain,
-    partial_path,
     start_summary_stream,
     write_summary_batch,
 )
 
-__all__ = ["drain", "partial_path", "start_summary_stream", "write_summary_batch"]
+__all__ = ["drain", "start_summary_stream", "write_summary_batch"]

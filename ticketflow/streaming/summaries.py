@@ -2,13 +2,13 @@
 
 One streaming query reads the message log once, keeps the payloads that fit
 the ticket schema and, inside `foreachBatch`, counts all requested summaries
-in a single aggregation over the micro-batch. Each summary's rows are then
-stored in its own partial table under the micro-batch id. The summaries are
+in a single aggregation over the micro-batch, and stores every summary's rows
+under the micro-batch id with one write (see `sources.tables`). The summaries are
 stateless per batch (no watermark, no window, no cross-batch state), so late
 tickets are never dropped: compaction later sums the partials.
 
 Exactly once: `foreachBatch` may run a batch id again after a failure, and a
-batch id rewrites only its own `batch_id=<n>` partition, so a replay
+batch id rewrites only its own `batch_id=<n>` partitions, so a replay
 replaces instead of adding. The query's checkpoint records which offsets
 each batch id covers, so a restart resumes where the last committed batch
 ended.
@@ -22,30 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketflow.operators.messages import admitted_tickets
-from ticketflow.operators.summaries import SUMMARIES, all_summaries, split_summary
+from ticketflow.operators.summaries import SUMMARIES, all_summaries
 from ticketflow.session import path_exists
-from ticketflow.sources.tables import append_partials
-
-
-def partial_path(base: str, name: str) -> str:
-    """Where the partial table of summary `name` lives under `base`."""
-    return f"{base}/{SUMMARIES[name].partial_table}"
+from ticketflow.sources.tables import append_summaries_batch, partials_path
 
 
 def write_summary_batch(
-    tickets: DataFrame, batch_id: int, base: str, names: list[str]
+    tickets: DataFrame, batch_id: int, base: str, names: list[str] | None = None
 ) -> None:
-    """Append one micro-batch's summary rows to each partial table under `base`.
+    """Append one micro-batch's summary rows to the partial tables under `base`.
 
-    The combined aggregate is small (one row per key) and is cached so the
-    tickets are read once for all tables.
+    All requested summaries are counted in one aggregation and stored with
+    one write, so the micro-batch's tickets are read once.
     """
-    combined = all_summaries(tickets, names).persist()
-    try:
-        for name in names:
-            append_partials(split_summary(combined, name), partial_path(base, name), batch_id)
-    finally:
-        combined.unpersist()
+    append_summaries_batch(all_summaries(tickets, names), base, batch_id)
 
 
 def start_summary_stream(
@@ -76,13 +66,11 @@ def start_summary_stream(
     """
     names = list(names or SUMMARIES)
     checkpoint = checkpoint or f"{base}/_checkpoints/summaries"
-    if not path_exists(spark, checkpoint):
-        existing = [n for n in names if path_exists(spark, partial_path(base, n))]
-        if existing:
-            raise RuntimeError(
-                f"partial tables {existing} exist under {base} but checkpoint "
-                f"{checkpoint} does not; batch ids would restart and overwrite them"
-            )
+    if not path_exists(spark, checkpoint) and path_exists(spark, partials_path(base)):
+        raise RuntimeError(
+            f"partial tables exist under {base} but checkpoint {checkpoint} does not; "
+            "batch ids would restart and overwrite them"
+        )
     tickets = admitted_tickets(messages)
     if transform is not None:
         tickets = transform(tickets)
