@@ -17,7 +17,7 @@ def split_fields(line: Column) -> Column:
     while empty fields inside the line stay ''. A line of commas only gives a
     single empty field.
     """
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
