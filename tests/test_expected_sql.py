@@ -15,6 +15,7 @@ CASES = {
     "derive_clock_times": (jobs.derive_clock_times, sql.DERIVE_CLOCK_TIMES_SQL),
     "normalize_colors": (jobs.normalize_colors, sql.NORMALIZE_COLORS_SQL),
     "validate_messages": (jobs.validate_messages, sql.VALIDATE_MESSAGES_SQL),
+    "quarantined_messages": (jobs.quarantined_messages, sql.QUARANTINED_MESSAGES_SQL),
     "read_message_stream": (jobs.read_message_stream, sql.READ_MESSAGE_STREAM_SQL),
     "publish_messages": (jobs.publish_messages, sql.PUBLISH_MESSAGES_SQL),
     "read_summary": (jobs.read_summary, sql.READ_SUMMARY_SQL),

@@ -262,6 +262,10 @@ VALIDATE_MESSAGES_SQL = f"""
 SELECT "partition", "offset", {_valid()} AS valid FROM ticket_messages
 """
 
+QUARANTINED_MESSAGES_SQL = f"""
+SELECT "partition", "offset", TRY(decode(value)) AS value FROM ticket_messages WHERE NOT {_valid()}
+"""
+
 _VALID_TEXT = f"""
 SELECT {_TEXT} AS j FROM ticket_messages WHERE {_valid()}
 """

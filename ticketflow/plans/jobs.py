@@ -71,6 +71,11 @@ def read_ticket_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, folder).select("line")
 
 
+def parse_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The nested ticket table: one row per accepted export line, every leaf typed."""
+    return _tickets(spark, folder)
+
+
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Body lines that cannot become tickets, with their file and line number."""
     return parse.rejected_lines(_lines(spark, folder))
@@ -174,6 +179,16 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.validate_messages(_messages(spark, folder))
 
 
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The nested ticket of every message whose payload fits the ticket schema."""
+    return msg.admitted_tickets(_messages(spark, folder))
+
+
+def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose payloads fail validation, with partition, offset and raw value."""
+    return msg.quarantined_messages(_messages(spark, folder))
+
+
 def admit_ticket_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Republish valid payloads as clean tickets keyed by plate; quarantine the rest."""
     base = work_folder(spark, "admit")
