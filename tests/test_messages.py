@@ -61,6 +61,11 @@ CASES = [
     (with_changes(violationDate={"year": 2015}), False),
     (with_changes(violationTime={"hour": "4", "minutes": 10}), False),
     (with_changes(violationDate={"year": 2015, "month": None}), False),
+    (with_changes(violationDate="2015-07"), False),
+    (with_changes(violationTime=[4, 10]), False),
+    (with_changes(hoursInEffect=[]), False),
+    (with_changes(feetFromCurb=2147483647, lawSection=-2147483648), True),
+    (with_changes(issueData={"code": 2**63}), False),
 ]
 
 

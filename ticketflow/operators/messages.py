@@ -17,9 +17,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 from ticketflow import schemas as s
 from ticketflow.operators.materialize import select_once
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-
-
 def encode_messages(tickets: DataFrame) -> DataFrame:
     """Encode tickets as messages: key is the plate id, value the JSON ticket.
 
@@ -36,34 +33,43 @@ def encode_messages(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _kind(v: Column, path: str) -> Column:
-    """JSON type name of the member at `path`: NULL when absent, VOID when null."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def _shape_of(schema: StructType) -> str:
+    """The schema with every leaf replaced by VARIANT, as a type string."""
+    fields = []
+    for f in schema.fields:
+        inner = _shape_of(f.dataType) if isinstance(f.dataType, StructType) else "variant"
+        fields.append(f"`{f.name}`: {inner}")
+    return "struct<" + ", ".join(fields) + ">"
 
 
-def _is_object(kind: Column) -> Column:
-    return kind.startswith("OBJECT")
+# The ticket's members located in one pass over a payload: records stay
+# structs and every leaf stays an untyped VARIANT, so each leaf's JSON type
+# can be checked without navigating the payload again. A record that is not
+# an object comes back NULL.
+_TICKET_SHAPE = _shape_of(s.TICKET)
 
 
-def _absent_or_null(kind: Column) -> Column:
-    return kind.isNull() | (kind == "VOID")
+def _kind(leaf: Column) -> Column:
+    """JSON type name of a VARIANT leaf; VOID when absent or null."""
+    return F.coalesce(F.schema_of_variant(leaf), F.lit("VOID"))
 
 
-def _fits(v: Column, path: str, dtype) -> Column:
-    """True when the member at `path` is a JSON value of the leaf's type."""
-    kind = _kind(v, path)
+def _leaf(leaf: Column, dtype, optional: bool) -> Column:
+    """True when a VARIANT leaf has the JSON type of a schema leaf (or is
+    absent or null, when `optional`). The type name is computed once."""
+    kind = _kind(leaf)
     if isinstance(dtype, StringType):
-        return kind == "STRING"
-    if isinstance(dtype, IntegerType):
-        value = F.try_variant_get(v, path, "bigint")
-        return (kind == "BIGINT") & value.between(_INT_MIN, _INT_MAX)
-    if isinstance(dtype, LongType):
-        return kind == "BIGINT"
-    raise TypeError(f"no JSON check for {dtype}")
-
-
-def _optional_leaf(v: Column, path: str, dtype) -> Column:
-    return _absent_or_null(_kind(v, path)) | _fits(v, path, dtype)
+        ok = F.when(kind == "STRING", True)
+    elif isinstance(dtype, IntegerType):
+        # An integral JSON number within the 32-bit range.
+        ok = F.when(kind == "BIGINT", F.try_variant_get(leaf, "$", "int").isNotNull())
+    elif isinstance(dtype, LongType):
+        ok = F.when(kind == "BIGINT", True)
+    else:
+        raise TypeError(f"no JSON check for {dtype}")
+    if optional:
+        ok = ok.when(kind == "VOID", True)
+    return ok.otherwise(False)
 
 
 def _all(conditions: list[Column]) -> Column:
@@ -85,40 +91,44 @@ def _payload(value: Column) -> Column:
     return F.when(whole_text, F.try_parse_json(text))
 
 
-def fits_ticket_schema(v: Column) -> Column:
-    """True when the VARIANT `v` is a JSON object that fits the ticket schema.
+def _shape(payload: Column) -> Column:
+    return F.try_variant_get(payload, "$", _TICKET_SHAPE)
+
+
+def fits_ticket_schema(shape: Column, payload: Column) -> Column:
+    """True when a payload fits the ticket schema, given its `_shape`.
 
     summonsNumber and plateID must be strings; the five required records must
     be objects (possibly empty); every other known member that is present and
     not null must have its leaf's JSON type (strings, integral numbers within
     the leaf's range); violationDate and violationTime, when present and not
-    null, need both their integer leaves. Names are case-sensitive and
-    unknown members are ignored. Never NULL.
+    null, must be objects with both integer leaves. Names are case-sensitive
+    and unknown members are ignored. Never NULL.
     """
     checks = [
-        v.isNotNull(),
-        _is_object(F.schema_of_variant(v)),
-        _fits(v, "$.summonsNumber", StringType()),
-        _fits(v, "$.plateID", StringType()),
+        shape.isNotNull(),
+        _leaf(shape["summonsNumber"], StringType(), optional=False),
+        _leaf(shape["plateID"], StringType(), optional=False),
     ]
     for f in s.TICKET.fields:
-        path = f"$.{f.name}"
         if f.name in ("summonsNumber", "plateID"):
             continue
+        member = shape[f.name]
         if f.name in s.REQUIRED_RECORDS:
-            checks.append(_is_object(_kind(v, path)))
+            checks.append(member.isNotNull())
             checks.extend(
-                _optional_leaf(v, f"{path}.{leaf.name}", leaf.dataType)
+                _leaf(member[leaf.name], leaf.dataType, optional=True)
                 for leaf in f.dataType.fields
             )
         elif f.name in s.OPTIONAL_RECORDS:
-            whole = _all(
-                [_is_object(_kind(v, path))]
-                + [_fits(v, f"{path}.{leaf.name}", leaf.dataType) for leaf in f.dataType.fields]
+            leaves = _all(
+                [_leaf(member[leaf.name], leaf.dataType, optional=False) for leaf in f.dataType.fields]
             )
-            checks.append(_absent_or_null(_kind(v, path)) | whole)
+            # NULL here is an absent or null member, or one that is no object.
+            absent = _kind(F.try_variant_get(payload, f"$.{f.name}", "variant")) == "VOID"
+            checks.append(F.when(member.isNull(), absent).otherwise(leaves))
         else:
-            checks.append(_optional_leaf(v, path, f.dataType))
+            checks.append(_leaf(member, f.dataType, optional=True))
     return F.coalesce(_all(checks), F.lit(False))
 
 
@@ -126,23 +136,32 @@ def valid_payload(value: Column) -> Column:
     """True when a raw payload (binary or text) holds a ticket that fits the schema.
 
     For single use; jobs over many rows parse each payload once with
-    `parsed_messages` and test the parsed column with `fits_ticket_schema`.
+    `parsed_messages` and test the parsed columns with `fits_ticket_schema`.
     """
-    return fits_ticket_schema(_payload(value))
+    payload = _payload(value)
+    return fits_ticket_schema(_shape(payload), payload)
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Messages with a `payload` VARIANT column, each payload parsed exactly once.
+    """Messages with `payload` (a VARIANT) and `shape` columns, computed once per row.
 
     `payload` is NULL when the value is NULL, not UTF-8, or not a single JSON
-    value. Later validity filters and decoding read the parsed column instead
-    of re-parsing the text for every member they inspect.
+    value; `shape` holds the payload's members located by the ticket schema.
+    Validity filters and decoding read these columns instead of re-parsing
+    the text for every member they inspect.
     """
-    return select_once(
+    parsed = select_once(
         messages,
         *[F.col(c) for c in messages.columns],
         _payload(F.col("value")).alias("payload"),
     )
+    return select_once(
+        parsed, *[F.col(c) for c in parsed.columns], _shape(F.col("payload")).alias("shape")
+    )
+
+
+def _valid_column() -> Column:
+    return fits_ticket_schema(F.col("shape"), F.col("payload"))
 
 
 def _ticket_ddl(schema: StructType) -> str:
@@ -160,9 +179,7 @@ def decode_payload(value: Column) -> Column:
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """One row per message: partition, offset and whether its payload is valid."""
-    return parsed_messages(messages).select(
-        "partition", "offset", fits_ticket_schema(F.col("payload")).alias("valid")
-    )
+    return parsed_messages(messages).select("partition", "offset", _valid_column().alias("valid"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -174,7 +191,7 @@ def admitted_tickets(messages: DataFrame) -> DataFrame:
     """Tickets decoded from the messages whose payloads validate; repeats kept."""
     return (
         parsed_messages(messages)
-        .where(fits_ticket_schema(F.col("payload")))
+        .where(_valid_column())
         .select(_as_ticket(F.col("payload")).alias("t"))
         .select("t.*")
     )
@@ -184,6 +201,6 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payloads fail validation: partition, offset and raw value."""
     return (
         parsed_messages(messages)
-        .where(~fits_ticket_schema(F.col("payload")))
+        .where(~_valid_column())
         .select("partition", "offset", F.col("value").cast("string").alias("value"))
     )

@@ -139,7 +139,9 @@ def refresh_all(
     if outputs is not None:
         merged = merged.where(F.col("output_table").isin(*outputs))
     (
-        merged.write.mode("overwrite")
+        # One file per output table: compacted tables hold one row per key.
+        merged.repartition("output_table")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("output_table")
         .parquet(output_base)

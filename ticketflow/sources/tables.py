@@ -96,11 +96,15 @@ def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> No
     """Store one micro-batch of all-summary rows (`summary`, keys, `count`) at once.
 
     One write replaces exactly the `(summary, batch_id)` partitions the batch
-    produces, so a replayed batch id overwrites its earlier rows.
+    produces, so a replayed batch id overwrites its earlier rows. A batch's
+    rows are already aggregated (one per key), so each summary's rows go to
+    one task and one file: a micro-batch adds eight files, not eight per
+    shuffle partition.
     """
     tagged = summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
-        tagged.write.mode("overwrite")
+        tagged.repartition("summary")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("summary", "batch_id")
         .parquet(partials_path(base))
