@@ -178,3 +178,12 @@ def test_header_and_empty_lines_are_not_body_lines(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
     got = sorted(r.line for r in export_lines(df).collect())
     assert got == sorted(["1,A", "   ", '1,"x,y",,,'])
+
+
+def test_generic_date_and_clock_columns(spark):
+    df = spark.createDataFrame([("02/30/2015", "20130229", "1215A")], "a string, b string, c string")
+    df = parse.with_clamped_date(df, "a")
+    df = parse.with_clamped_date(df, "b", "yyyyMMdd", "b_day")
+    row = parse.with_clock_time(df, "c").collect()[0]
+    assert row.a_date == dt.date(2015, 2, 28) and row.b_day == dt.date(2013, 2, 28)
+    assert (row.c_clock.hour, row.c_clock.minutes) == (12, 15)

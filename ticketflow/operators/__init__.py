@@ -20,6 +20,8 @@ from ticketflow.operators.parse import (
     parse_tickets,
     rejected_lines,
     with_canonical_color,
+    with_clamped_date,
+    with_clock_time,
 )
 from ticketflow.operators.reports import (
     monthly_counts,
@@ -72,4 +74,6 @@ __all__ = [
     "valid_payload",
     "validate_messages",
     "with_canonical_color",
+    "with_clamped_date",
+    "with_clock_time",
 ]

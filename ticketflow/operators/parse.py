@@ -133,6 +133,18 @@ def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(~accepted_line(F.col(line)))
 
 
+def with_clamped_date(
+    df: DataFrame, source: str, layout: str = "MM/dd/yyyy", target: str | None = None
+) -> DataFrame:
+    """Add `target` (default `<source>_date`): the text column `source` read as a date."""
+    return df.withColumn(target or f"{source.split('.')[-1]}_date", clamped_date(F.col(source), layout))
+
+
+def with_clock_time(df: DataFrame, source: str, target: str | None = None) -> DataFrame:
+    """Add `target` (default `<source>_clock`): struct<hour, minutes> read from `source`."""
+    return df.withColumn(target or f"{source.split('.')[-1]}_clock", clock_time(F.col(source)))
+
+
 def derive_dates(tickets: DataFrame) -> DataFrame:
     """Each ticket's issue date (MM/dd/yyyy) and expiry date (yyyyMMdd) as dates.
 
