@@ -117,12 +117,13 @@ def parse_tickets(lines: DataFrame, line: str = "line") -> DataFrame:
     per accepted line, repeats kept. Works on batch and streaming input.
     """
     fields = "__fields"
-    split = lines.where(accepted_line(F.col(line))).select(
-        split_fields(F.col(line)).alias(fields)
+    # Split each line once: filters on ticket columns (every summary has some)
+    # would otherwise copy the split into the filter. The leaves stay a plain
+    # projection, so a job computes only the leaves it uses.
+    split = select_once(
+        lines.where(accepted_line(F.col(line))), split_fields(F.col(line)).alias(fields)
     )
-    # Filters on ticket columns (every summary has some) must not be pushed
-    # back into the split: build each ticket once per line.
-    return select_once(split, *_ticket_columns(F.col(fields)))
+    return split.select(*_ticket_columns(F.col(fields)))
 
 
 def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
