@@ -139,8 +139,8 @@ def refresh_all(
     if outputs is not None:
         merged = merged.where(F.col("output_table").isin(*outputs))
     (
-        # About one file per output table; a large table is split by adaptive execution.
-        merged.hint("rebalance", "output_table")
+        # One task and one file per output table: compacted tables hold one row per key.
+        merged.repartition("output_table")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("output_table")

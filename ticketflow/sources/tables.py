@@ -96,15 +96,14 @@ def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> No
     """Store one micro-batch of all-summary rows (`summary`, keys, `count`) at once.
 
     One write replaces exactly the `(summary, batch_id)` partitions the batch
-    produces, so a replayed batch id overwrites its earlier rows. Rows are
-    clustered by summary before the write (a rebalance, which adaptive
-    execution splits when one summary is large and merges when small), so a
-    micro-batch adds about one file per summary, not one per shuffle
-    partition.
+    produces, so a replayed batch id overwrites its earlier rows. The rows are
+    already aggregated, one per key, so a summary's rows are bounded by its
+    distinct keys; each summary goes to one task and one file, and a
+    micro-batch adds eight files rather than eight per shuffle partition.
     """
     tagged = summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
-        tagged.hint("rebalance", "summary")
+        tagged.repartition("summary")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("summary", "batch_id")
