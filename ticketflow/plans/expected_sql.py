@@ -412,3 +412,114 @@ REFRESH_ALL_SQL = _outputs({
     "car-color-table": (COMPACT_COLORS_SQL, ("car_color",)),
     "reason-table": (ROLLUP_REASONS_SQL, ("description",)),
 })
+
+
+# ---------------------------------------------------------------- report sets
+
+_REPORT_COLUMNS = (
+    ("year", "INTEGER"), ("month", "VARCHAR"), ("hour", "INTEGER"), ("minute", "INTEGER"),
+    ("location", "VARCHAR"), ("reason", "VARCHAR"), ("description", "VARCHAR"),
+    ("precinct", "INTEGER"), ("squad", "VARCHAR"), ("car_color", "VARCHAR"),
+    ("car_make", "VARCHAR"), ("state", "VARCHAR"),
+)
+
+
+def _report(name: str, rows: str, columns: tuple[str, ...], order: str, limit: int) -> str:
+    padded = ", ".join(
+        f"{'' if c in columns else 'NULL::' + t + ' AS '}{c}" for c, t in _REPORT_COLUMNS
+    )
+    return f"""
+SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position,
+       {padded}, CAST(count AS BIGINT) AS count
+FROM (SELECT * FROM ({rows}) ORDER BY {order} LIMIT {limit})
+"""
+
+
+def _report_set(tables: dict[str, str], k: int = 5, cap: int = 20, year: int = 2015) -> str:
+    """The nine reports over SELECTs of the nine output tables, as one table."""
+    month_pos = f"list_position({_LOWER_MONTHS}, lower(month))"
+    parts = [
+        _report(
+            "monthly_counts",
+            f"SELECT year, month, count, {month_pos} AS pos FROM ({tables['year-month-table']}) "
+            f"WHERE year = {year} AND {month_pos} IS NOT NULL",
+            ("year", "month"), "pos, month", cap,
+        ),
+        _report(
+            "peak_times",
+            f"SELECT hour, minute, count FROM ({tables['violation-time-table']}) "
+            f"WHERE count = (SELECT max(count) FROM ({tables['violation-time-table']}))",
+            ("hour", "minute"), "hour, minute", cap,
+        ),
+        _report(
+            "ranked_location_reasons", tables["location-reason-table"],
+            ("location", "reason"), "count DESC, location, reason", cap,
+        ),
+        _report(
+            "ranked_precinct_squads", tables["precinct-squad-table"],
+            ("precinct", "squad"), "count DESC, precinct, squad", cap,
+        ),
+        _report("top_reasons", tables["reason-table"], ("description",), "count DESC, description", k),
+        _report("top_colors", tables["car-color-table"], ("car_color",), "count DESC, car_color", k),
+        _report("top_makes", tables["car-make-table"], ("car_make",), "count DESC, car_make", k),
+        _report(
+            "top_states",
+            f"SELECT state, sum(count) AS count FROM ({tables['state-table']}) GROUP BY state",
+            ("state",), "count DESC, state", k,
+        ),
+        _report(
+            "top_locations",
+            f"SELECT location, sum(count) AS count FROM ({tables['year-location-table']}) "
+            "GROUP BY location",
+            ("location",), "count DESC, location", k,
+        ),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _tables_from_summaries(summaries: dict[str, str]) -> dict[str, str]:
+    """The nine output tables of one batch of summaries (already one row per key)."""
+    return {
+        "state-table": summaries["state"],
+        "year-month-table": summaries["month"],
+        "violation-time-table": summaries["time"],
+        "location-reason-table": summaries["location_reason"],
+        "year-location-table": summaries["location"],
+        "precinct-squad-table": summaries["precinct_squad"],
+        "car-make-table": summaries["make"],
+        "car-color-table": summaries["color"],
+        "reason-table": f"""SELECT reason AS description, CAST(sum(count) AS BIGINT) AS count
+            FROM ({summaries['location_reason']}) GROUP BY ALL""",
+    }
+
+
+_PARTIAL_TABLES = {
+    "state-table": COMPACT_STATES_SQL,
+    "year-month-table": COMPACT_MONTHS_SQL,
+    "violation-time-table": COMPACT_TIMES_SQL,
+    "location-reason-table": COMPACT_LOCATION_REASONS_SQL,
+    "year-location-table": COMPACT_LOCATIONS_SQL,
+    "precinct-squad-table": COMPACT_PRECINCT_SQUADS_SQL,
+    "car-make-table": COMPACT_MAKES_SQL,
+    "car-color-table": COMPACT_COLORS_SQL,
+    "reason-table": ROLLUP_REASONS_SQL,
+}
+_OUTPUT_KEYS = {
+    "state-table": ("year", "state"),
+    "year-month-table": ("year", "month"),
+    "violation-time-table": ("year", "hour", "minute"),
+    "location-reason-table": ("location", "reason"),
+    "year-location-table": ("year", "location"),
+    "precinct-squad-table": ("precinct", "squad"),
+    "car-make-table": ("car_make",),
+    "car-color-table": ("car_color",),
+    "reason-table": ("description",),
+}
+
+REPORT_SET_SQL = _report_set(_PARTIAL_TABLES)
+REPORTS_FROM_FILES_SQL = _report_set(_tables_from_summaries(_FILE_SUMMARIES))
+END_TO_END_REPORTS_SQL = REPORTS_FROM_FILES_SQL
+STREAM_AND_REFRESH_SQL = _outputs({
+    name: (sql, _OUTPUT_KEYS[name])
+    for name, sql in _tables_from_summaries(_MESSAGE_SUMMARIES).items()
+})

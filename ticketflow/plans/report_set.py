@@ -9,6 +9,7 @@ absent has no rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 
 from ticketflow import schemas as s
 from ticketflow.operators import reports as r
-from ticketflow.plans.refresh import read_output
+from ticketflow.plans.refresh import OUTPUT_TABLES, read_outputs
 
 DISPLAY_CAP = 20
 
-# Report name -> (output table it reads, report function, order of its rows,
+# A report: (output table it reads, report function, order of its rows,
 # whether the display cap applies). Top-k reports are bounded by k instead.
-_REPORTS: dict[str, tuple[str, Callable[..., DataFrame], Callable[[], list[Column]], bool]] = {
+Definition = tuple[str, Callable[..., DataFrame], Callable[[], list[Column]], bool]
+
+_REPORTS: dict[str, Definition] = {
     "monthly_counts": ("year-month-table", r.monthly_counts, r.monthly_order, True),
     "peak_times": ("violation-time-table", r.peak_times, r.peak_order, True),
     "ranked_location_reasons": (
@@ -72,6 +75,23 @@ def _padded(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _stored_tables(spark: SparkSession, output_base: str) -> dict[str, DataFrame]:
+    """Each stored output table, from one listing of the outputs dataset."""
+    stored = read_outputs(spark, output_base)
+    present = {
+        m.group(1)
+        for f in stored.inputFiles()
+        if (m := re.search(r"/output_table=([^/]+)/", f))
+    }
+    tables = {}
+    for name in present & set(OUTPUT_TABLES):
+        schema = OUTPUT_TABLES[name].schema
+        # A filter on the partition column: Spark reads only that table's folder.
+        rows = stored.where(F.col("output_table") == name)
+        tables[name] = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return tables
+
+
 def reports(
     spark: SparkSession,
     output_base: str,
@@ -79,11 +99,19 @@ def reports(
     k: int = r.DEFAULT_K,
     year: int = r.DEFAULT_YEAR,
     cap: int = DISPLAY_CAP,
+    definitions: dict[str, Definition] | None = None,
 ) -> dict[str, DataFrame | None]:
-    """Each report as its own DataFrame with a `position` column; None when absent."""
+    """Each report as its own DataFrame with a `position` column; None when absent.
+
+    `definitions` replaces or adds reports: name -> (output table it reads,
+    report function, its row order, whether the display cap applies). A
+    capped report function takes the table (and the year, for
+    `monthly_counts`); an uncapped one takes the table and k.
+    """
+    tables = _stored_tables(spark, output_base)
     out: dict[str, DataFrame | None] = {}
-    for name, (table, report, order, capped) in _REPORTS.items():
-        source = read_output(spark, output_base, table)
+    for name, (table, report, order, capped) in {**_REPORTS, **(definitions or {})}.items():
+        source = tables.get(table)
         if source is None:
             out[name] = None
             continue
@@ -107,17 +135,15 @@ def report_set(
     k: int = r.DEFAULT_K,
     year: int = r.DEFAULT_YEAR,
     cap: int = DISPLAY_CAP,
+    definitions: dict[str, Definition] | None = None,
 ) -> DataFrame:
-    """All nine reports in one table: `report`, `position` and the report columns.
+    """All reports in one table: `report`, `position` and the report columns.
 
     Report columns fill the columns of the same name (the peak count fills
     `count`); the others are NULL.
     """
-    parts = [
-        _padded(name, df)
-        for name, df in reports(spark, output_base, k=k, year=year, cap=cap).items()
-        if df is not None
-    ]
+    found = reports(spark, output_base, k=k, year=year, cap=cap, definitions=definitions)
+    parts = [_padded(name, df) for name, df in found.items() if df is not None]
     if not parts:
         return spark.createDataFrame([], s.REPORTS)
     out = parts[0]
