@@ -116,7 +116,8 @@ def test_report_set_caps_positions_and_absent_tables(spark, scratch):
     out = f"{scratch}/output"
     refresh_all(spark, partial_paths(parts), out)
     by_name = reports(spark, out)
-    assert by_name["top_states"] is None
+    assert by_name["top_states"].collect() == []
+    assert by_name["top_states"].columns == ["state", "count", "position"]
     ranked = by_name["ranked_location_reasons"].collect()
     assert len(ranked) == 20 and [r.position for r in ranked] == list(range(1, 21))
     assert ranked[0].location == "29"

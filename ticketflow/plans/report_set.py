@@ -100,8 +100,10 @@ def reports(
     year: int = r.DEFAULT_YEAR,
     cap: int = DISPLAY_CAP,
     definitions: dict[str, Definition] | None = None,
-) -> dict[str, DataFrame | None]:
-    """Each report as its own DataFrame with a `position` column; None when absent.
+) -> dict[str, DataFrame]:
+    """Each report as its own DataFrame with a `position` column.
+
+    A report whose output table is absent is an empty DataFrame of its schema.
 
     `definitions` replaces or adds reports: name -> (output table it reads,
     report function, its row order, whether the display cap applies). A
@@ -109,12 +111,11 @@ def reports(
     `monthly_counts`); an uncapped one takes the table and k.
     """
     tables = _stored_tables(spark, output_base)
-    out: dict[str, DataFrame | None] = {}
+    out: dict[str, DataFrame] = {}
     for name, (table, report, order, capped) in {**_REPORTS, **(definitions or {})}.items():
         source = tables.get(table)
         if source is None:
-            out[name] = None
-            continue
+            source = spark.createDataFrame([], OUTPUT_TABLES[table].schema)
         if name == "monthly_counts":
             rows = report(source, year)
         elif capped:
@@ -143,7 +144,7 @@ def report_set(
     `count`); the others are NULL.
     """
     found = reports(spark, output_base, k=k, year=year, cap=cap, definitions=definitions)
-    parts = [_padded(name, df) for name, df in found.items() if df is not None]
+    parts = [_padded(name, df) for name, df in found.items()]
     if not parts:
         return spark.createDataFrame([], s.REPORTS)
     out = parts[0]
