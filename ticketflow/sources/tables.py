@@ -97,14 +97,14 @@ def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> No
 
     One write replaces exactly the `(summary, batch_id)` partitions the batch
     produces, so a replayed batch id overwrites its earlier rows. The rows are
-    already aggregated, one per key, so a summary's rows are bounded by its
-    distinct keys; each summary goes to one task and one file, and a
-    micro-batch adds eight files rather than eight per shuffle partition.
+    written straight from the aggregation's tasks: adaptive execution merges
+    small post-shuffle partitions (a small batch adds about one file per
+    summary) and keeps large ones apart, so no summary is forced into a
+    single task.
     """
     tagged = summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (
-        tagged.repartition("summary")
-        .write.mode("overwrite")
+        tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("summary", "batch_id")
         .parquet(partials_path(base))
