@@ -8,10 +8,22 @@ from ticketflow.plans.refresh import (
     refresh_all,
     refresh_table,
 )
+from ticketflow.plans.pipelines import (
+    admit_messages,
+    backfill_lines,
+    backfill_messages,
+    ingest_lines,
+    quarantine_lines,
+)
 from ticketflow.plans.report_set import REPORT_NAMES, report_set, reports
 
 __all__ = [
     "OUTPUT_TABLES",
+    "admit_messages",
+    "backfill_lines",
+    "backfill_messages",
+    "ingest_lines",
+    "quarantine_lines",
     "REPORT_NAMES",
     "partial_paths",
     "read_output",

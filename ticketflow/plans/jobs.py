@@ -28,6 +28,7 @@ from ticketflow.operators.summaries import rollup_reasons as rollup
 from ticketflow.plans.refresh import partial_paths, read_outputs
 from ticketflow.plans.refresh import refresh_all as refresh_outputs
 from ticketflow.plans.refresh import refresh_table as refresh_one
+from ticketflow.plans.pipelines import admit_messages, backfill_lines, backfill_messages, ingest_lines
 from ticketflow.plans.report_set import report_set as stored_report_set
 from ticketflow.session import table, work_folder
 from ticketflow.sources.lines import export_lines
@@ -39,7 +40,7 @@ from ticketflow.sources.messages import (
 )
 from ticketflow.sources.tables import read_partials, read_summaries_partials, summary_partials_path
 from ticketflow.sources.tables import read_summary as read_stored_summary
-from ticketflow.streaming.summaries import drain, start_summary_stream, write_summary_batch
+from ticketflow.streaming.summaries import drain, start_summary_stream
 
 
 # ---------------------------------------------------------------- inputs
@@ -134,11 +135,6 @@ def _summaries_table(spark: SparkSession, base: str) -> DataFrame:
     return compact_all(partials)
 
 
-def backfill_summaries(tickets: DataFrame, base: str, batch_id: int = 0) -> None:
-    """Write the eight summaries of a ticket table as one batch of partial tables."""
-    write_summary_batch(tickets, batch_id, base)
-
-
 def backfill_summaries_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse all export lines and write the eight summary tables, without a broker.
 
@@ -146,16 +142,14 @@ def backfill_summaries_from_files(spark: SparkSession, folder: str) -> DataFrame
     eight summaries as one table read back from what was written.
     """
     base = work_folder(spark, "backfill-files")
-    lines = _lines(spark, folder)
-    parse.rejected_lines(lines).write.mode("overwrite").parquet(f"{base}/rejected_lines")
-    backfill_summaries(parse.parse_tickets(lines), base)
+    backfill_lines(_lines(spark, folder), base, quarantine=f"{base}/rejected_lines")
     return _summaries_table(spark, base)
 
 
 def backfill_summaries_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The eight summaries over every valid message of the log, as one batch."""
     base = work_folder(spark, "backfill-messages")
-    backfill_summaries(msg.admitted_tickets(_messages(spark, folder)), base)
+    backfill_messages(_messages(spark, folder), base)
     return _summaries_table(spark, base)
 
 
@@ -166,9 +160,9 @@ def ingest_ticket_files(spark: SparkSession, folder: str) -> DataFrame:
     the published messages read back as text.
     """
     base = work_folder(spark, "ingest")
-    lines = _lines(spark, folder)
-    parse.rejected_lines(lines).write.mode("overwrite").parquet(f"{base}/rejected_lines")
-    publish(msg.encode_messages(parse.parse_tickets(lines)), path=f"{base}/messages")
+    ingest_lines(
+        _lines(spark, folder), quarantine=f"{base}/rejected_lines", path=f"{base}/messages"
+    )
     return message_text(read_message_log(spark, f"{base}/messages")).select("key", "value")
 
 
@@ -192,9 +186,7 @@ def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
 def admit_ticket_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Republish valid payloads as clean tickets keyed by plate; quarantine the rest."""
     base = work_folder(spark, "admit")
-    messages = _messages(spark, folder)
-    msg.quarantined_messages(messages).write.mode("overwrite").parquet(f"{base}/rejected")
-    publish(msg.encode_messages(msg.admitted_tickets(messages)), path=f"{base}/messages")
+    admit_messages(_messages(spark, folder), quarantine=f"{base}/rejected", path=f"{base}/messages")
     return message_text(read_message_log(spark, f"{base}/messages")).select("key", "value")
 
 
@@ -391,9 +383,7 @@ def reports_from_files(spark: SparkSession, folder: str) -> DataFrame:
     them into the nine outputs and reports on those.
     """
     base = work_folder(spark, "reports-files")
-    lines = _lines(spark, folder)
-    parse.rejected_lines(lines).write.mode("overwrite").parquet(f"{base}/rejected_lines")
-    backfill_summaries(parse.parse_tickets(lines), base)
+    backfill_lines(_lines(spark, folder), base, quarantine=f"{base}/rejected_lines")
     refresh_outputs(spark, base, f"{base}/output")
     return stored_report_set(spark, f"{base}/output")
 
@@ -401,9 +391,9 @@ def reports_from_files(spark: SparkSession, folder: str) -> DataFrame:
 def end_to_end_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed flow: files to messages, stream to partials, compaction, reports."""
     base = work_folder(spark, "end-to-end")
-    lines = _lines(spark, folder)
-    parse.rejected_lines(lines).write.mode("overwrite").parquet(f"{base}/rejected_lines")
-    publish(msg.encode_messages(parse.parse_tickets(lines)), path=f"{base}/messages")
+    ingest_lines(
+        _lines(spark, folder), quarantine=f"{base}/rejected_lines", path=f"{base}/messages"
+    )
     stream_summaries_into(spark, f"{base}/messages", base)
     refresh_outputs(spark, base, f"{base}/output")
     return stored_report_set(spark, f"{base}/output")
