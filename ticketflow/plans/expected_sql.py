@@ -184,34 +184,6 @@ ENCODED_TICKET_KEYS_SQL = f"SELECT plate AS key FROM ({TICKETS_SQL})"
 
 # ---------------------------------------------------------------- messages
 
-# The payload as text when it is UTF-8 holding valid JSON, else NULL.
-_TEXT = "(CASE WHEN json_valid(TRY(decode(value))) THEN TRY(decode(value)) END)"
-
-
-def _jtype(path: str) -> str:
-    return f"json_type({_TEXT}, '{path}')"
-
-
-def _is_int(path: str, bits: int) -> str:
-    lo, hi = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
-    return (
-        f"({_jtype(path)} IN ('BIGINT', 'UBIGINT') AND "
-        f"TRY_CAST(json_extract_string({_TEXT}, '{path}') AS HUGEINT) BETWEEN {lo} AND {hi})"
-    )
-
-
-def _fits(path: str, kind: str) -> str:
-    if kind == "string":
-        return f"({_jtype(path)} = 'VARCHAR')"
-    if kind == "int":
-        return _is_int(path, 32)
-    return _is_int(path, 64)
-
-
-def _optional(path: str, kind: str) -> str:
-    return f"({_jtype(path)} IS NULL OR {_jtype(path)} = 'NULL' OR {_fits(path, kind)})"
-
-
 _RECORD_LEAVES = {
     "vehicle": [("bodyType", "string"), ("make", "string"), ("color", "string"),
                 ("unregistered", "string"), ("year", "int"), ("expirationDate", "string")],
@@ -229,26 +201,61 @@ _RECORD_LEAVES = {
     "hoursInEffect": [("from", "string"), ("to", "string")],
 }
 _TOP_LEAVES = [
+    ("summonsNumber", "string"), ("plateID", "string"),
     ("registrationState", "string"), ("plateType", "string"), ("timeFirstObserved", "string"),
     ("dateFirstObserved", "string"), ("lawSection", "int"), ("subDivision", "string"),
     ("daysParkingInEffect", "string"), ("meterNumber", "string"), ("feetFromCurb", "int"),
 ]
 _OPTIONAL_RECORDS = {"violationDate": ("year", "month"), "violationTime": ("hour", "minutes")}
 
+# Every member the checks look at, extracted from a payload in one parse.
+_PATHS = (
+    [f"$.{leaf}" for leaf, _ in _TOP_LEAVES]
+    + [f"$.{record}" for record in _RECORD_LEAVES]
+    + [f"$.{record}.{leaf}" for record, leaves in _RECORD_LEAVES.items() for leaf, _ in leaves]
+    + [f"$.{record}" for record in _OPTIONAL_RECORDS]
+    + [f"$.{record}.{leaf}" for record, leaves in _OPTIONAL_RECORDS.items() for leaf in leaves]
+)
+
+
+def _member(path: str) -> str:
+    return f"x[{_PATHS.index(path) + 1}]"
+
+
+def _jtype(path: str) -> str:
+    """JSON type of a member: NULL when absent, 'NULL' when null."""
+    return f"json_type({_member(path)})"
+
+
+def _is_int(path: str, bits: int) -> str:
+    lo, hi = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    return (
+        f"({_jtype(path)} IN ('BIGINT', 'UBIGINT') AND "
+        f"TRY_CAST(json_extract_string({_member(path)}, '$') AS HUGEINT) BETWEEN {lo} AND {hi})"
+    )
+
+
+def _fits(path: str, kind: str) -> str:
+    if kind == "string":
+        return f"({_jtype(path)} = 'VARCHAR')"
+    return _is_int(path, 32 if kind == "int" else 64)
+
+
+def _optional(path: str, kind: str) -> str:
+    return f"({_jtype(path)} IS NULL OR {_jtype(path)} = 'NULL' OR {_fits(path, kind)})"
+
 
 def _valid() -> str:
     checks = [
-        "value IS NOT NULL",
-        f"{_TEXT} IS NOT NULL",
-        f"json_valid({_TEXT})",
-        f"json_type({_TEXT}) = 'OBJECT'",
+        "j IS NOT NULL",
+        "json_type(j) = 'OBJECT'",
         _fits("$.summonsNumber", "string"),
         _fits("$.plateID", "string"),
     ]
+    checks += [_optional(f"$.{leaf}", kind) for leaf, kind in _TOP_LEAVES[2:]]
     for record, leaves in _RECORD_LEAVES.items():
         checks.append(f"{_jtype('$.' + record)} = 'OBJECT'")
         checks += [_optional(f"$.{record}.{leaf}", kind) for leaf, kind in leaves]
-    checks += [_optional(f"$.{leaf}", kind) for leaf, kind in _TOP_LEAVES]
     for record, (a, b) in _OPTIONAL_RECORDS.items():
         p = f"$.{record}"
         checks.append(
@@ -258,25 +265,36 @@ def _valid() -> str:
     return "coalesce(" + " AND ".join(f"coalesce({c}, false)" for c in checks) + ", false)"
 
 
-VALIDATE_MESSAGES_SQL = f"""
-SELECT "partition", "offset", {_valid()} AS valid FROM ticket_messages
+_PATH_LIST = "[" + ", ".join(f"'{p}'" for p in _PATHS) + "]"
+
+# Each message once: its text when it is UTF-8 holding valid JSON (else NULL)
+# and its members extracted in one parse.
+_PARSED_MESSAGES = f"""
+SELECT "partition", "offset", value, j,
+       CASE WHEN j IS NOT NULL THEN json_extract(j, {_PATH_LIST}) END AS x
+FROM (
+  SELECT "partition", "offset", value,
+         CASE WHEN json_valid(TRY(decode(value))) THEN TRY(decode(value)) END AS j
+  FROM ticket_messages
+)
 """
 
-QUARANTINED_MESSAGES_SQL = f"""
-SELECT "partition", "offset", TRY(decode(value)) AS value FROM ticket_messages WHERE NOT {_valid()}
+VALIDATE_MESSAGES_SQL = f"""
+SELECT "partition", "offset", {_valid()} AS valid FROM ({_PARSED_MESSAGES})
 """
 
-_VALID_TEXT = f"""
-SELECT {_TEXT} AS j FROM ticket_messages WHERE {_valid()}
+QUARANTINED_MESSAGES_SQL = f"""
+SELECT "partition", "offset", TRY(decode(value)) AS value FROM ({_PARSED_MESSAGES})
+WHERE NOT {_valid()}
 """
 
 
 def _s(path: str) -> str:
-    return f"json_extract_string(j, '{path}')"
+    return f"json_extract_string({_member(path)}, '$')"
 
 
 def _i(path: str) -> str:
-    return f"CAST(json_extract_string(j, '{path}') AS BIGINT)"
+    return f"CAST(json_extract_string({_member(path)}, '$') AS BIGINT)"
 
 
 # Flat ticket leaves of every valid message, as the streaming summaries see them.
@@ -287,7 +305,7 @@ SELECT {_s('$.plateID')} AS plate, {_s('$.registrationState')} AS state,
   {_s('$.violationData.location')} AS location, {_s('$.violationData.description')} AS description,
   {_i('$.issueData.precinct')} AS issuer_precinct, {_s('$.issueData.squad')} AS squad,
   {_s('$.vehicle.make')} AS make, {_s('$.vehicle.color')} AS color
-FROM ({_VALID_TEXT})
+FROM ({_PARSED_MESSAGES}) WHERE {_valid()}
 """
 
 _MESSAGE_SUMMARIES = _summaries_over(MESSAGE_TICKETS_SQL)
