@@ -180,8 +180,6 @@ SELECT year, month, count FROM ({MONTH_SUMMARY_SQL}) WHERE year = 2015
 ORDER BY list_position({_MONTHS}, month)
 """
 
-ENCODED_TICKET_KEYS_SQL = f"SELECT plate AS key FROM ({TICKETS_SQL})"
-
 # ---------------------------------------------------------------- messages
 
 _RECORD_LEAVES = {
@@ -308,6 +306,13 @@ SELECT {_s('$.plateID')} AS plate, {_s('$.registrationState')} AS state,
 FROM ({_PARSED_MESSAGES}) WHERE {_valid()}
 """
 
+# Plate, summons and state of every valid message, as admission republishes them.
+ADMITTED_TICKETS_SQL = f"""
+SELECT {_s('$.plateID')} AS plate, {_s('$.summonsNumber')} AS summons,
+       {_s('$.registrationState')} AS state
+FROM ({_PARSED_MESSAGES}) WHERE {_valid()}
+"""
+
 _MESSAGE_SUMMARIES = _summaries_over(MESSAGE_TICKETS_SQL)
 BACKFILL_SUMMARIES_FROM_MESSAGES_SQL = _all_summaries(_MESSAGE_SUMMARIES)
 STREAM_SUMMARIES_SQL = BACKFILL_SUMMARIES_FROM_MESSAGES_SQL
