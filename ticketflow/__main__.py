@@ -1,6 +1,6 @@
 """Run one job over a folder of ticket tables.
 
-    spark-submit -m ticketflow reports_from_files hdfs:///data/tickets --output hdfs:///out/reports
+    spark-submit --py-files ticketflow.zip ticketflow/__main__.py reports_from_files hdfs:///data/tickets --output hdfs:///out/reports
     python -m ticketflow --list
 
 Without --output the result is printed; with it, written as Parquet.
