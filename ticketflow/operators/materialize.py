@@ -28,7 +28,12 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     splits (any large table) are returned unchanged, so no shuffle is added
     where the scan is already parallel.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)

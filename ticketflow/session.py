@@ -17,16 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a temporary one on a bare local session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a shared folder: jobs keep their tables there"
+        ) from None
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder: jobs keep their tables there"
         )
     root = tempfile.mkdtemp(prefix="ticketflow-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
