@@ -85,3 +85,23 @@ def test_single_summary_stream(spark, messages, scratch):
     assert {r.summary for r in partials.select("summary").distinct().collect()} == {"month"}
     some = messages.where(F.col("partition").isin(0, 1))
     assert rows(compact_all(partials)) == rows(all_summaries(admitted_tickets(some), ["month"]))
+
+
+def test_a_very_late_ticket_still_counts(spark, messages, scratch):
+    # A ticket from 1990 arriving after the others, made up for the test.
+    log, base = f"{scratch}/log", f"{scratch}/base"
+    write_log(messages, log, [0])
+    run(spark, log, base)
+    late = (
+        '{"summonsNumber": "9", "plateID": "OLD1", "registrationState": "NY", "vehicle": {}, '
+        '"addressData": {}, "violationData": {}, "issueData": {}, "hoursInEffect": {}, '
+        '"violationDate": {"year": 1990, "month": 1}}'
+    )
+    spark.createDataFrame(
+        [(b"OLD1", late.encode(), "parking-tickets", 9, 0)],
+        "key binary, value binary, topic string, partition int, offset long",
+    ).write.mode("append").parquet(log)
+    run(spark, log, base)
+    totals = compact_all(read_summaries_partials(spark, base))
+    row = totals.where("summary = 'state' AND year = 1990").collect()
+    assert [(r.state, r["count"]) for r in row] == [("NY", 1)]
