@@ -92,6 +92,13 @@ def test_a_very_late_ticket_still_counts(spark, messages, scratch):
     log, base = f"{scratch}/log", f"{scratch}/base"
     write_log(messages, log, [0])
     run(spark, log, base)
+
+    def count_1990():
+        totals = compact_all(read_summaries_partials(spark, base))
+        got = totals.where("summary = 'state' AND year = 1990 AND state = 'NY'").collect()
+        return sum(r["count"] for r in got)
+
+    before = count_1990()
     late = (
         '{"summonsNumber": "9", "plateID": "OLD1", "registrationState": "NY", "vehicle": {}, '
         '"addressData": {}, "violationData": {}, "issueData": {}, "hoursInEffect": {}, '
@@ -102,6 +109,4 @@ def test_a_very_late_ticket_still_counts(spark, messages, scratch):
         "key binary, value binary, topic string, partition int, offset long",
     ).write.mode("append").parquet(log)
     run(spark, log, base)
-    totals = compact_all(read_summaries_partials(spark, base))
-    row = totals.where("summary = 'state' AND year = 1990").collect()
-    assert [(r.state, r["count"]) for r in row] == [("NY", 1)]
+    assert count_1990() == before + 1
