@@ -1,7 +1,7 @@
 """Turning raw export lines into the nested ticket fact table.
 
-A line is split at every comma with no quoting (R1 of the export format:
-trailing empty fields vanish, inner empty fields stay ''). It becomes a ticket
+A line is split at every comma with no quoting (trailing empty fields
+vanish, inner empty fields stay ''). It becomes a ticket
 when its first field is non-empty and at least two fields remain; every other
 line is quarantined. Bad dates, times and numbers never reject a line: they
 read as NULL.
