@@ -1,4 +1,7 @@
-"""Parsing export lines: splitting, acceptance, integers, dates, clock times, colors."""
+"""Parsing export lines: splitting, acceptance, integers, dates, clock times, colors.
+
+The export lines built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Export files and the message folder transport."""
+"""Export files and the message folder transport.
+
+The CSV files written here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Summaries, compactions and reports on small hand-built tables."""
+"""Summaries, compactions and reports on small hand-built tables.
+
+All tickets and counts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

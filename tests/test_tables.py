@@ -1,4 +1,7 @@
-"""Stored tables: typed reads, absence, overwrites, per-batch appends, refresh and reports."""
+"""Stored tables: typed reads, absence, overwrites, per-batch appends, refresh and reports.
+
+The rows written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
