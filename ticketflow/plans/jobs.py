@@ -16,7 +16,6 @@ and return what they wrote, read back, as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketflow import schemas as s
 from ticketflow.operators import messages as msg
