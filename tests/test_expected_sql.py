@@ -59,6 +59,7 @@ CASES = {
     "monthly_counts_from_files": (jobs.monthly_counts_from_files, sql.MONTHLY_COUNTS_FROM_FILES_SQL),
     "report_set": (jobs.report_set, sql.REPORT_SET_SQL),
     "reports_from_files": (jobs.reports_from_files, sql.REPORTS_FROM_FILES_SQL),
+    "reports_from_messages": (jobs.reports_from_messages, sql.REPORTS_FROM_MESSAGES_SQL),
     "end_to_end_reports": (jobs.end_to_end_reports, sql.END_TO_END_REPORTS_SQL),
     "stream_and_refresh": (jobs.stream_and_refresh, sql.STREAM_AND_REFRESH_SQL),
 }

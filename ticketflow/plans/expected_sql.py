@@ -542,6 +542,7 @@ _OUTPUT_KEYS = {
 REPORT_SET_SQL = _report_set(_PARTIAL_TABLES)
 REPORTS_FROM_FILES_SQL = _report_set(_tables_from_summaries(_FILE_SUMMARIES))
 END_TO_END_REPORTS_SQL = REPORTS_FROM_FILES_SQL
+REPORTS_FROM_MESSAGES_SQL = _report_set(_tables_from_summaries(_MESSAGE_SUMMARIES))
 STREAM_AND_REFRESH_SQL = _outputs({
     name: (sql, _OUTPUT_KEYS[name])
     for name, sql in _tables_from_summaries(_MESSAGE_SUMMARIES).items()

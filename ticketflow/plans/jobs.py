@@ -387,6 +387,19 @@ def reports_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return stored_report_set(spark, f"{base}/output")
 
 
+def reports_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine reports straight from the message log, in one batch job.
+
+    Counts every valid message as the streaming job does, writes the eight
+    summaries as one batch of partials, compacts them and reports on the
+    outputs: the batch counterpart of streaming, compaction and reports.
+    """
+    base = work_folder(spark, "reports-messages")
+    backfill_messages(_messages(spark, folder), base)
+    refresh_outputs(spark, base, f"{base}/output")
+    return stored_report_set(spark, f"{base}/output")
+
+
 def end_to_end_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed flow: files to messages, stream to partials, compaction, reports."""
     base = work_folder(spark, "end-to-end")
