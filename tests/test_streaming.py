@@ -110,3 +110,32 @@ def test_a_very_late_ticket_still_counts(spark, messages, scratch):
     ).write.mode("append").parquet(log)
     run(spark, log, base)
     assert count_1990() == before + 1
+
+
+def test_export_folder_stream_equals_batch(spark, data_dir, scratch):
+    import os
+
+    from ticketflow.operators.parse import parse_tickets
+    from ticketflow.sources.lines import export_lines, read_export_files, read_export_stream
+    from ticketflow.streaming import start_ticket_summary_stream
+
+    # Export files written from the test table's lines, one per source file,
+    # landing in two waves.
+    lines = export_lines(spark.read.parquet(str(data_dir / "sf0.001" / "ticket_lines.parquet")))
+    landing, base = f"{scratch}/landing", f"{scratch}/base"
+    os.makedirs(landing)
+    sources = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    half = len(sources) // 2 or 1
+    for wave in (sources[:half], sources[half:]):
+        for source in wave:
+            body = [
+                r.line
+                for r in lines.where(F.col("source_file") == source).orderBy("line_no").collect()
+            ]
+            with open(f"{landing}/export_{sources.index(source)}.csv", "w", encoding="utf-8") as fh:
+                fh.write("Summons Number,Plate ID\n" + "\n".join(body) + "\n")
+        stream = parse_tickets(read_export_stream(spark, landing, max_files=1))
+        drain(start_ticket_summary_stream(spark, stream, base, trigger={"availableNow": True}))
+
+    batch = all_summaries(parse_tickets(read_export_files(spark, landing)))
+    assert rows(compact_all(read_summaries_partials(spark, base))) == rows(batch)

@@ -1,6 +1,6 @@
 """Sources and sinks: export lines, the message log and stored summary tables."""
 
-from ticketflow.sources.lines import export_lines, read_export_files
+from ticketflow.sources.lines import export_lines, read_export_files, read_export_stream
 from ticketflow.sources.messages import (
     message_text,
     publish_messages,
@@ -23,6 +23,7 @@ __all__ = [
     "overwrite_summary",
     "publish_messages",
     "read_export_files",
+    "read_export_stream",
     "read_message_log",
     "read_message_stream",
     "read_partials",

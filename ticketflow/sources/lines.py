@@ -19,6 +19,39 @@ def export_lines(ticket_lines: DataFrame) -> DataFrame:
     )
 
 
+_CSV_AS_LINES = dict(
+    header=True,
+    sep="\u0001",
+    quote="",
+    escape="",
+    comment="",
+    ignoreLeadingWhiteSpace=False,
+    ignoreTrailingWhiteSpace=False,
+    mode="PERMISSIVE",
+)
+
+
+def _with_source(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
+def read_export_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Body lines of CSV export files as they land in `folder`, as a stream.
+
+    Each new file is read once, with the same rules as `read_export_files`
+    (header dropped, lines unsplit); the consuming query's checkpoint records
+    which files it has read.
+    """
+    reader = spark.readStream.schema("line string").options(**_CSV_AS_LINES)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _with_source(reader.csv(folder))
+
+
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Body lines of CSV export files, read as whole unsplit lines.
 
@@ -28,22 +61,4 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     tasks like any text input. Columns: `source_file`, `line_no` (NULL:
     positions are not tracked inside split files) and `line`.
     """
-    lines = (
-        spark.read.schema("line string")
-        .options(
-            header=True,
-            sep="\u0001",
-            quote="",
-            escape="",
-            comment="",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            mode="PERMISSIVE",
-        )
-        .csv(paths)
-    )
-    return lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        "line",
-    )
+    return _with_source(spark.read.schema("line string").options(**_CSV_AS_LINES).csv(paths))

@@ -3,7 +3,8 @@
 from ticketflow.streaming.summaries import (
     drain,
     start_summary_stream,
+    start_ticket_summary_stream,
     write_summary_batch,
 )
 
-__all__ = ["drain", "start_summary_stream", "write_summary_batch"]
+__all__ = ["drain", "start_summary_stream", "start_ticket_summary_stream", "write_summary_batch"]

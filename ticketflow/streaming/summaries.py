@@ -38,26 +38,21 @@ def write_summary_batch(
     append_summaries_batch(all_summaries(tickets, names), base, batch_id)
 
 
-def start_summary_stream(
+def start_ticket_summary_stream(
     spark: SparkSession,
-    messages: DataFrame,
+    tickets: DataFrame,
     base: str,
     *,
     names: list[str] | None = None,
     checkpoint: str | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
-    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start the streaming summaries over a message stream.
+    """Start the streaming summaries over a stream of tickets (the ticket schema).
 
-    `messages` is a streaming DataFrame of broker records (see
-    `read_message_stream`). Invalid payloads are skipped; each valid one
-    counts as the ticket it decodes to, repeats included. `names` selects
-    summaries (all eight by default). `trigger` is passed to
+    `names` selects summaries (all eight by default). `trigger` is passed to
     `DataStreamWriter.trigger`, e.g. `{"processingTime": "10 seconds"}` or
-    `{"availableNow": True}` to drain what is there and stop. `transform`
-    may rewrite the tickets before counting.
+    `{"availableNow": True}` to drain what is there and stop.
 
     The checkpoint defaults to `<base>/_checkpoints/summaries`, beside the
     tables it guards: a new checkpoint restarts batch ids at 0 and would
@@ -71,9 +66,6 @@ def start_summary_stream(
             f"partial tables exist under {base} but checkpoint {checkpoint} does not; "
             "batch ids would restart and overwrite them"
         )
-    tickets = admitted_tickets(messages)
-    if transform is not None:
-        tickets = transform(tickets)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_summary_batch(batch, batch_id, base, names)
@@ -88,6 +80,34 @@ def start_summary_stream(
     return writer.start()
 
 
+def start_summary_stream(
+    spark: SparkSession,
+    messages: DataFrame,
+    base: str,
+    *,
+    names: list[str] | None = None,
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Start the streaming summaries over a message stream.
+
+    `messages` is a streaming DataFrame of broker records (see
+    `read_message_stream`). Invalid payloads are skipped; each valid one
+    counts as the ticket it decodes to, repeats included. `transform` may
+    rewrite the tickets before counting; the other arguments are those of
+    `start_ticket_summary_stream`.
+    """
+    tickets = admitted_tickets(messages)
+    if transform is not None:
+        tickets = transform(tickets)
+    return start_ticket_summary_stream(
+        spark, tickets, base, names=names, checkpoint=checkpoint, trigger=trigger,
+        query_name=query_name,
+    )
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until a started query has processed everything available, then stop it."""
     try:
