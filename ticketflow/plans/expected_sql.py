@@ -10,7 +10,15 @@ checkpoints) are stated by their final content.
 
 from __future__ import annotations
 
-from ticketflow.schemas import COLOR_ALIASES, MONTH_NAMES
+from pyspark.sql.types import StructType
+
+from ticketflow.schemas import (
+    COLOR_ALIASES,
+    MONTH_NAMES,
+    OPTIONAL_RECORDS,
+    REQUIRED_RECORDS,
+    TICKET,
+)
 
 # ---------------------------------------------------------------- helpers
 
@@ -182,29 +190,24 @@ ORDER BY list_position({_MONTHS}, month)
 
 # ---------------------------------------------------------------- messages
 
+def _kind_of(dtype) -> str:
+    return {"string": "string", "int": "int", "bigint": "long"}[dtype.simpleString()]
+
+
+# The ticket's members and their JSON kinds, from the ticket schema.
 _RECORD_LEAVES = {
-    "vehicle": [("bodyType", "string"), ("make", "string"), ("color", "string"),
-                ("unregistered", "string"), ("year", "int"), ("expirationDate", "string")],
-    "addressData": [("streetCode1", "int"), ("streetCode2", "int"), ("streetCode3", "int"),
-                    ("houseNumber", "string"), ("streetName", "string"),
-                    ("intersectingStreet", "string")],
-    "violationData": [("code", "int"), ("location", "string"), ("precinct", "int"),
-                      ("time", "string"), ("county", "string"),
-                      ("inFrontOfOrOpposite", "string"), ("legalCode", "string"),
-                      ("postCode", "string"), ("description", "string"),
-                      ("noStandingOrStoppingViolation", "string"),
-                      ("hydrantViolation", "string"), ("doubleParkingViolation", "string")],
-    "issueData": [("agency", "string"), ("date", "string"), ("precinct", "int"),
-                  ("code", "long"), ("command", "string"), ("squad", "string")],
-    "hoursInEffect": [("from", "string"), ("to", "string")],
+    f.name: [(leaf.name, _kind_of(leaf.dataType)) for leaf in f.dataType.fields]
+    for f in TICKET.fields
+    if f.name in REQUIRED_RECORDS
 }
 _TOP_LEAVES = [
-    ("summonsNumber", "string"), ("plateID", "string"),
-    ("registrationState", "string"), ("plateType", "string"), ("timeFirstObserved", "string"),
-    ("dateFirstObserved", "string"), ("lawSection", "int"), ("subDivision", "string"),
-    ("daysParkingInEffect", "string"), ("meterNumber", "string"), ("feetFromCurb", "int"),
+    (f.name, _kind_of(f.dataType)) for f in TICKET.fields if not isinstance(f.dataType, StructType)
 ]
-_OPTIONAL_RECORDS = {"violationDate": ("year", "month"), "violationTime": ("hour", "minutes")}
+_OPTIONAL_RECORDS = {
+    f.name: tuple(leaf.name for leaf in f.dataType.fields)
+    for f in TICKET.fields
+    if f.name in OPTIONAL_RECORDS
+}
 
 # Every member the checks look at, extracted from a payload in one parse.
 _PATHS = (
@@ -250,7 +253,11 @@ def _valid() -> str:
         _fits("$.summonsNumber", "string"),
         _fits("$.plateID", "string"),
     ]
-    checks += [_optional(f"$.{leaf}", kind) for leaf, kind in _TOP_LEAVES[2:]]
+    checks += [
+        _optional(f"$.{leaf}", kind)
+        for leaf, kind in _TOP_LEAVES
+        if leaf not in ("summonsNumber", "plateID")
+    ]
     for record, leaves in _RECORD_LEAVES.items():
         checks.append(f"{_jtype('$.' + record)} = 'OBJECT'")
         checks += [_optional(f"$.{record}.{leaf}", kind) for leaf, kind in leaves]
