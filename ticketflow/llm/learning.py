@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """
     known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
     by_label = []
-    for value in sorted(r["label"] for r in known.select("label").distinct().limit(64).collect()):
+    for value in sorted(r["label"] for r in known.select("label").distinct().collect()):
         rows = known.where(F.col("label") == F.lit(value))
         by_label.append(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     if not by_label:
