@@ -7,24 +7,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.llm import exact_dedup, packing
+from ticketflow.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from ticketflow.llm.storage import stored
 from ticketflow.llm.tokenizing import tokenizer_file
 from ticketflow.session import table
 
 
+def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    return quality.without_poor_texts(docs, table(spark, folder, "labels"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of equal texts."""
     return exact_dedup.without_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of every group of similar texts."""
+    return near_dedup.without_near_copies(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold passages of the benchmark."""
+    return decontamination.without_leaks(docs, table(spark, folder, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize what is left and give every piece its place in a sequence."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
+    ("quality", drop_poor_texts),
     ("exact duplicates", drop_exact_copies),
+    ("near duplicates", drop_near_copies),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("best-fit packing", pack_sequences),
 ]
 

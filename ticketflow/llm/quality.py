@@ -160,13 +160,32 @@ def score_quality(docs: DataFrame, model: KernelScorer | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def training_labels(labels: DataFrame, folds: int = 4, held: int = 2) -> DataFrame:
+    """The quality labels outside the fold that is held out for evaluation."""
+    return labels.where(fold(F.col("doc_id"), folds) != held).select("doc_id", F.col("quality").alias("label"))
+
+
+def without_poor_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Drop the documents that score below GOOD; all columns stay and no row moves."""
+    model = fit_scorer(docs, training_labels(labels))
+    if model is None:
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = np.array([statistics(t.as_py() or "") for t in batch["text"]])
+                yield batch.filter(pa.array(model.score(x) >= GOOD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held: int = 2) -> DataFrame:
     """Learn from the labels outside fold `held` and score every document.
 
     Returns doc_id, held_out, score and predicted.
     """
-    known = labels.where(fold(F.col("doc_id"), folds) != held).select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, fit_scorer(docs, known)).select(
+    return score_quality(docs, fit_scorer(docs, training_labels(labels, folds, held))).select(
         "doc_id",
         F.coalesce(fold(F.col("doc_id"), folds) == held, F.lit(False)).alias("held_out"),
         "score",
