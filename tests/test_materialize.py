@@ -1,10 +1,10 @@
-"""The plan helpers: evaluate-once selection and spreading of single-split inputs."""
+"""The plan helpers: evaluate-once selection."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ticketflow.operators.materialize import select_once, spread
+from ticketflow.operators.materialize import select_once
 
 
 def test_select_once_keeps_rows_and_values(spark):
@@ -14,11 +14,3 @@ def test_select_once_keeps_rows_and_values(spark):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(
         [(1, ["a", "b"]), (2, None), (2, ["c"])], key=repr
     )
-
-
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4) is many
-    assert sorted(r.id for r in spread(one, 4).collect()) == list(range(100))

@@ -47,6 +47,8 @@ CASES = [
     (None, False),
     ("[" + json.dumps(BASE) + "]", False),
     (json.dumps(BASE) + " trailing", False),
+    *[(json.dumps(BASE) + end, True) for end in ("\n", "\r\n", "\t", " ")],
+    *[(json.dumps(BASE) + end, False) for end in (json.dumps(BASE), " junk}", ",{}", '],["x"')],
     (with_changes(plateID=_DROP), False),
     (with_changes(plateID=None), False),
     (with_changes(plateID=_DROP, PlateID="P1"), False),

@@ -5,12 +5,13 @@ The export lines built here are made up for the tests.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from ticketflow.functions import canonical_color, clamped_date, clock_time, strict_int
+from ticketflow.functions import canonical_color, clamped_date, clock_time, strict_int, year_month
 from ticketflow.operators import parse
 from ticketflow.schemas import TICKET
 
@@ -95,9 +96,9 @@ def test_quotes_are_not_special(spark):
 
 
 def test_strict_integers(spark):
-    values = ["0033", "+7", "-7", " 7", "7.0", "", "2147483648", "-2147483648", "1e3", None]
+    values = ["0033", "+7", "-7", " 7", "7.0", "", "2147483648", "-2147483648", "1e3", None, "7\r", "7\n"]
     assert one_column(spark, values, strict_int) == [
-        33, 7, -7, None, None, None, None, -2147483648, None, None,
+        33, 7, -7, None, None, None, None, -2147483648, None, None, None, None,
     ]
 
 
@@ -108,48 +109,47 @@ def test_issuer_code_is_read_as_int_then_widened(spark):
     assert row.issueData.code is None
 
 
-@pytest.mark.parametrize(
-    "text,layout,expected",
-    [
-        ("08/04/2013", "MM/dd/yyyy", dt.date(2013, 8, 4)),
-        ("20140831", "yyyyMMdd", dt.date(2014, 8, 31)),
-        ("zzzzz2013", "MM/dd/yyyy", None),
-        ("2014nnn", "yyyyMMdd", None),
-        ("02/30/2015", "MM/dd/yyyy", dt.date(2015, 2, 28)),
-        ("02/29/2016", "MM/dd/yyyy", dt.date(2016, 2, 29)),
-        ("06/31/2015", "MM/dd/yyyy", dt.date(2015, 6, 30)),
-        ("20130229", "yyyyMMdd", dt.date(2013, 2, 28)),
-        ("02/32/2015", "MM/dd/yyyy", None),
-        ("02/00/2015", "MM/dd/yyyy", None),
-        ("13/01/2015", "MM/dd/yyyy", None),
-        ("8/4/2013", "MM/dd/yyyy", None),
-        ("01/01/0000", "MM/dd/yyyy", None),
-        ("12/31/9999", "MM/dd/yyyy", dt.date(9999, 12, 31)),
-        ("2015-07-04", "MM/dd/yyyy", None),
-        ("n/a", "MM/dd/yyyy", None),
-        ("88888888", "yyyyMMdd", None),
-        ("0", "yyyyMMdd", None),
-        ("", "MM/dd/yyyy", None),
-        (None, "MM/dd/yyyy", None),
-    ],
-)
-def test_clamped_dates(spark, text, layout, expected):
-    assert one_column(spark, [text], lambda c: clamped_date(c, layout)) == [expected]
-
-
-@pytest.mark.parametrize(
-    "text,expected",
-    [
-        ("0410P", (16, 10)), ("0300A", (3, 0)), ("1134P", (23, 34)), ("1234P", (12, 34)),
-        ("4414P", None), ("1300A", None), ("1134", None),
-        ("1215A", (12, 15)), ("0015P", (12, 15)), ("0015A", (0, 15)), ("0199A", (1, 99)),
-        ("0410p", (16, 10)), ("0410xxP", (16, 10)), ("-130A", (-1, 30)),
-        ("110P", None), (" 410P", None), ("", None), (None, None), ("1300P", None),
-    ],
-)
-def test_clock_times(spark, text, expected):
-    got = one_column(spark, [text], clock_time)[0]
-    assert (None if got is None else (got.hour, got.minutes)) == expected
+LAYOUTS = {"MM/dd/yyyy": "{m:02}/{d:02}/{y:04}", "yyyyMMdd": "{y:04}{m:02}{d:02}"}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_dates_clamp_to_the_end_of_their_month(spark, layout):
+    days = [(y, m, d) for y in (0, 1, 1900, 2000, 2023, 9999) for m in (0, 1, 2, 9, 12, 13) for d in (0, 1, 28, 29, 31, 32)]
+
+    def expected(y, m, d):
+        if y < 1 or not 1 <= m <= 12 or not 1 <= d <= 31:
+            return None
+        return dt.date(y, m, min(d, calendar.monthrange(y, m)[1]))
+
+    texts = [LAYOUTS[layout].format(y=y, m=m, d=d) for y, m, d in days]
+    assert one_column(spark, texts, lambda c: clamped_date(c, layout)) == [expected(*x) for x in days]
+    months = one_column(spark, texts, lambda c: year_month(c, layout))
+    assert [x and tuple(x) for x in months] == [x and (x.year, x.month) for x in (expected(*x) for x in days)]
+
+
+def test_only_the_exact_layout_is_a_date(spark):
+    good = "11/09/2017"
+    spoiled = [good + end for end in ("\r", "\n", " ", "0")] + [" " + good, good.replace("/", "-"), good[1:], "", None]
+    assert one_column(spark, [good, *spoiled], clamped_date) == [dt.date(2017, 11, 9)] + [None] * len(spoiled)
+
+
+def test_clock_times_by_rule(spark):
+    times = [(h, m, x) for h in (-1, 0, 7, 11, 12, 13) for m in (0, 45, 88) for x in ("A", "p", "P", "M", "")]
+
+    def expected(h, m, suffix):
+        if suffix.upper() not in ("A", "P") or not suffix or h > 12:
+            return None
+        return (h + 12 if suffix.upper() == "P" and h < 12 else h, m)
+
+    texts = [f"{h:02}{m:02}{x}" for h, m, x in times]
+    got = one_column(spark, texts, clock_time)
+    assert [x and tuple(x) for x in got] == [expected(*x) for x in times]
+
+
+def test_clock_times_need_two_numbers(spark):
+    # Text between the minutes and the suffix is ignored; a missing digit is not.
+    texts = ["0731 about P", "731P", " 731P", "P", "", None]
+    assert [x and tuple(x) for x in one_column(spark, texts, clock_time)] == [(19, 31)] + [None] * 5
 
 
 def test_colors(spark):

@@ -25,6 +25,12 @@ def test_export_files_drop_each_header_and_keep_lines_whole(spark, scratch):
     assert sorted(r.plateID for r in tickets.collect()) == ['"A', "A", "B"]
 
 
+def test_control_characters_do_not_cut_a_line(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as fh:
+        fh.write("Summons Number,Plate ID\n2,B\x01C,x\x02,\x03y\n")
+    assert [r.line for r in read_export_files(spark, scratch).collect()] == ["2,B\x01C,x\x02,\x03y"]
+
+
 def test_publish_to_folder_and_read_back(spark, data_dir, scratch):
     messages = spark.read.parquet(str(data_dir / "odd" / "ticket_messages.parquet"))
     publish_messages(messages.select("key", "value"), path=f"{scratch}/log")

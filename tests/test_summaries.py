@@ -6,6 +6,8 @@ All tickets and counts here are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -56,81 +58,6 @@ def as_set(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_state_summary(spark):
-    items = (
-        [ticket((2014, 1), state="AZ")] * 2 + [ticket((2014, 2), state="NY")] * 4
-        + [ticket((2014, 3), state="NJ")] + [ticket((2015, 5), state="MA")] * 4
-        + [ticket((2015, 5), state="")] * 4 + [ticket(None, state="NY")] * 3
-    )
-    got = as_set(summarize(tickets_df(spark, items), "state"))
-    assert got == [(2014, "AZ", 2), (2014, "NJ", 1), (2014, "NY", 4), (2015, "MA", 4)]
-
-
-def test_month_summary_names_months_and_counts_as_int(spark):
-    items = [ticket((2015, 1))] * 3 + [ticket((2015, 4))] * 7 + [ticket((2013, 12))] * 2
-    items += [ticket(None)] * 5 + [ticket((2015, 13))]
-    df = summarize(tickets_df(spark, items), "month")
-    assert dict(df.dtypes)["count"] == "int"
-    assert as_set(df) == [(2013, "December", 2), (2015, "April", 7), (2015, "January", 3)]
-
-
-def test_time_summary(spark):
-    items = (
-        [ticket((2015, 3), (10, 5))] * 3 + [ticket((2015, 4), (10, 10))] * 2
-        + [ticket((2015, 5), (10, 20))] + [ticket((2015, 6), (10, 25))] * 3
-        + [ticket((2013, 1), (10, 25))] + [ticket(None, (10, 25))] + [ticket((2015, 1), None)]
-    )
-    got = as_set(summarize(tickets_df(spark, items), "time"))
-    assert got == [
-        (2013, 10, 25, 1), (2015, 10, 5, 3), (2015, 10, 10, 2), (2015, 10, 20, 1),
-        (2015, 10, 25, 3),
-    ]
-
-
-def test_location_reason_summary_needs_both_and_no_date(spark):
-    items = (
-        [ticket(None, location="0014", description="Hydrant")] * 2
-        + [ticket(None, location="14", description="Hydrant")] * 3
-        + [ticket(None, location=" ", description="Hydrant ")]
-        + [ticket(None, location="", description="Hydrant")] * 3
-        + [ticket(None, location="14", description=None)] * 9
-    )
-    got = as_set(summarize(tickets_df(spark, items), "location_reason"))
-    assert got == [(" ", "Hydrant ", 1), ("0014", "Hydrant", 2), ("14", "Hydrant", 3)]
-
-
-def test_location_summary(spark):
-    items = [ticket((2017, 1), location="1")] * 20 + [ticket((2018, 1), location="1")] * 2
-    items += [ticket((2017, 1), location="")] * 10 + [ticket(None, location="1")] * 10
-    got = as_set(summarize(tickets_df(spark, items), "location"))
-    assert got == [(2017, "1", 20), (2018, "1", 2)]
-
-
-def test_precinct_squad_summary_merges_null_and_empty_squads(spark):
-    items = [ticket(precinct=102, squad="1")] * 2 + [ticket(precinct=102, squad=None)] * 10
-    items += [ticket(precinct=102, squad="")] * 2 + [ticket(precinct=0, squad="0")]
-    items += [ticket(precinct=0, squad="0000")] + [ticket(precinct=None, squad="A")] * 3
-    got = as_set(summarize(tickets_df(spark, items), "precinct_squad"))
-    assert got == [(0, "0", 1), (0, "0000", 1), (102, "", 12), (102, "1", 2)]
-
-
-def test_make_summary_is_case_sensitive(spark):
-    items = [ticket(make="AUDI")] * 10 + [ticket(make="ford")] * 2 + [ticket(make="FORD")] * 3
-    items += [ticket(make="")] + [ticket(make=None)]
-    got = as_set(summarize(tickets_df(spark, items), "make"))
-    assert got == [("AUDI", 10), ("FORD", 3), ("ford", 2)]
-
-
-def test_color_summary_maps_aliases(spark):
-    items = (
-        [ticket(color="WHITE")] * 10 + [ticket(color="WH")] * 12 + [ticket(color="WHT")] * 3
-        + [ticket(color="GRAY")] * 5 + [ticket(color="G/Y")] * 7 + [ticket(color="GREY")]
-        + [ticket(color="")] * 2
-    )
-    got = as_set(summarize(tickets_df(spark, items), "color"))
-    assert got == [("GRAY", 12), ("GREY", 1), ("WHITE", 25)]
-
-
 def _random_tickets(n, seed):
     rnd = random.Random(seed)
     items = []
@@ -149,6 +76,52 @@ def _random_tickets(n, seed):
     return items
 
 
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August",
+          "September", "October", "November", "December"]
+
+
+def _day(t):
+    return t["violationDate"]
+
+
+# The keys a ticket counts under in each summary, or None where it does not count.
+COUNTED_AS = {
+    "state": lambda t: _day(t) and t["registrationState"] and (_day(t)["year"], t["registrationState"]),
+    "month": lambda t: _day(t) and _day(t)["month"] <= 12 and (_day(t)["year"], MONTHS[_day(t)["month"] - 1]),
+    "time": lambda t: _day(t) and t["violationTime"] and (_day(t)["year"], *t["violationTime"].values()),
+    "location_reason": lambda t: t["violationData"]["location"] and t["violationData"]["description"]
+    and (t["violationData"]["location"], t["violationData"]["description"]),
+    "location": lambda t: _day(t) and t["violationData"]["location"]
+    and (_day(t)["year"], t["violationData"]["location"]),
+    "precinct_squad": lambda t: t["issueData"]["precinct"] is not None
+    and (t["issueData"]["precinct"], t["issueData"]["squad"] or ""),
+    "make": lambda t: t["vehicle"]["make"] and (t["vehicle"]["make"],),
+    "color": lambda t: t["vehicle"]["color"]
+    and ({"WH": "WHITE", "wht": "WHITE"}.get(t["vehicle"]["color"], t["vehicle"]["color"]),),
+}
+
+
+@pytest.mark.parametrize("name", list(COUNTED_AS))
+def test_summary_counts_what_its_rule_says(spark, name):
+    items = _random_tickets(400, 17)
+    want = Counter(key for key in map(COUNTED_AS[name], items) if key)
+    got = {tuple(r)[:-1]: r["count"] for r in summarize(tickets_df(spark, items), name).collect()}
+    assert got == dict(want) and len(got) > 1
+
+
+def test_only_the_month_count_is_an_int(spark):
+    df = tickets_df(spark, _random_tickets(5, 1))
+    kinds = {name: dict(summarize(df, name).dtypes)["count"] for name in SUMMARIES}
+    assert {name for name, kind in kinds.items() if kind == "int"} == {"month"}
+
+
+def test_counting_all_summaries_stays_in_generated_code(spark):
+    df = all_summaries(tickets_df(spark, _random_tickets(5, 1)))
+    df.collect()  # the final plan is known after the run
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate inline", plan), plan
+
+
 def test_all_summaries_equals_each_summary(spark):
     df = tickets_df(spark, _random_tickets(300, 1))
     combined = all_summaries(df)
@@ -208,21 +181,21 @@ def test_rollup_reasons_sums_over_locations(spark):
     assert got == [("A", 20), ("A ", 10), ("B", 10), ("a", 10)]
 
 
-def test_monthly_counts_calendar_order_and_case(spark):
-    rows = [(2015, "May", 20), (2015, "December", 32), (2015, "July", 12),
-            (2015, "January", 12), (2015, "march", 10), (2014, "May", 3), (2015, "Sept", 9)]
+def test_monthly_counts_follow_the_calendar_whatever_the_case(spark):
+    spelled = [f(m) for m, f in zip(reversed(MONTHS), [str.upper, str.lower, str] * 4)]
+    rows = [(y, m, 100 * y + n) for y in (2014, 2015) for n, m in enumerate([*spelled, "Sept"])]
     got = [tuple(r) for r in rep.monthly_counts(partials_df(spark, s.MONTH_TABLE, rows)).collect()]
-    assert got == [(2015, "January", 12), (2015, "march", 10), (2015, "May", 20),
-                   (2015, "July", 12), (2015, "December", 32)]
+    assert [m.capitalize() for _, m, _ in got] == MONTHS
+    assert set(got) == {r for r in rows if r[0] == 2015 and r[1] != "Sept"}
 
 
-def test_peak_times_keep_ties_and_do_not_sum_years(spark):
-    rows = [(2015, 14, 33, 10), (2015, 7, 39, 45), (2013, 9, 13, 45), (2014, 22, 12, 25)]
-    got = [tuple(r) for r in rep.peak_times(partials_df(spark, s.TIME_TABLE, rows)).collect()]
-    assert got == [(7, 39, 45), (9, 13, 45)]
-    rows = [(2014, 8, 0, 30), (2015, 8, 0, 30), (2015, 9, 0, 40)]
+@pytest.mark.parametrize("seed", range(3))
+def test_peak_times_keep_every_tie_of_single_years(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(y, h, m, rnd.randint(1, 4)) for y in (2013, 2014) for h in (0, 9, 23) for m in (0, 59)]
+    most = max(r[3] for r in rows)
     got = [tuple(r) for r in rep.peak_times(partials_df(spark, s.TIME_TABLE, rows)).collect()]
-    assert got == [(9, 0, 40)]
+    assert Counter(got) == Counter(r[1:] for r in rows if r[3] == most)
     assert rep.peak_times(partials_df(spark, s.TIME_TABLE, [])).collect() == []
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from ticketflow import schemas as s
 from ticketflow.plans import refresh_all, refresh_table, report_set
+from ticketflow.plans.pipelines import backfill_lines
 from ticketflow.plans.refresh import partial_paths, read_output, read_outputs
 from ticketflow.plans.report_set import reports
 from ticketflow.sources.tables import (
-    append_partial_batches,
     append_partials,
+    append_summaries_batch,
     overwrite_summary,
     read_partials,
+    read_summaries_partials,
     read_summary,
 )
 
@@ -65,10 +67,48 @@ def test_append_replaces_a_replayed_batch(spark, scratch):
     append_partials(b1, path, 1)
     rows = sorted(tuple(r) for r in read_partials(spark, path, s.STATE_TABLE).collect())
     assert rows == [(2015, "NJ", 2, 1), (2015, "NJ", 2, 1), (2015, "NY", 1, 0)]
-    tagged = b0.withColumn("batch_id", F.lit(0).cast("long"))
-    append_partial_batches(tagged.unionByName(tagged), path)
-    rows = sorted(tuple(r) for r in read_partials(spark, path, s.STATE_TABLE).collect())
-    assert rows == [(2015, "NJ", 2, 1), (2015, "NJ", 2, 1), (2015, "NY", 1, 0), (2015, "NY", 1, 0)]
+    append_partials(b1.limit(0), path, 1)
+    assert [tuple(r) for r in read_partials(spark, path, s.STATE_TABLE).collect()] == [(2015, "NY", 1, 0)]
+
+
+def _batch(spark, rows):
+    """All-summary rows of states and makes: (summary, state, make, count)."""
+    df = spark.createDataFrame(rows, "summary string, state string, car_make string, count long")
+    columns = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in s.SUMMARIES.fields]
+    return df.select(*columns)
+
+
+def test_a_replayed_batch_leaves_nothing_of_its_earlier_rows(spark, scratch):
+    append_summaries_batch(_batch(spark, [("state", "NY", None, 3), ("make", None, "FORD", 3)]), scratch, 0)
+    append_summaries_batch(_batch(spark, [("state", "NJ", None, 1)]), scratch, 1)
+    append_summaries_batch(_batch(spark, [("state", "NY", None, 2)]), scratch, 0)
+    rows = read_summaries_partials(spark, scratch).select("summary", "state", "count", "batch_id")
+    assert sorted(tuple(r) for r in rows.collect()) == [("state", "NJ", 1, 1), ("state", "NY", 2, 0)]
+
+
+def test_a_backfill_adds_to_the_batches_of_a_stream(spark, scratch):
+    append_summaries_batch(_batch(spark, [("state", "NY", None, 3)]), scratch, 0)
+    # A made-up export line.
+    lines = spark.createDataFrame([("1,P,NY,PAS,01/02/2015",)], "line string")
+    for load in (1, 2, 2):
+        backfill_lines(lines, scratch, quarantine=f"{scratch}/rejected", load=load)
+    rows = read_summaries_partials(spark, scratch).where("summary = 'state'").select("batch_id", "count")
+    assert sorted(tuple(r) for r in rows.collect()) == [(-2, 1), (-1, 1), (0, 3)]
+
+
+def test_refresh_keeps_the_output_when_partials_have_no_rows(spark, scratch):
+    out = f"{scratch}/output/state-table"
+    overwrite_summary(spark.createDataFrame([(2015, "NY", 3)], s.STATE_TABLE), out)
+    _write_partials(spark, scratch, "state_partials", s.STATE_TABLE, [])
+    assert refresh_table(spark, f"{scratch}/state_partials", out) is False
+    assert read_summary(spark, out, s.STATE_TABLE).count() == 1
+
+
+def test_month_outputs_pass_the_32_bit_range(spark, scratch):
+    _write_partials(spark, f"{scratch}/parts", "month_partials", s.MONTH_TABLE, [(2015, "May", 2**31 - 1)] * 2)
+    refresh_all(spark, partial_paths(f"{scratch}/parts"), f"{scratch}/output")
+    assert [tuple(r) for r in read_output(spark, f"{scratch}/output", "year-month-table").collect()] == [(2015, "May", 2**32 - 2)]
+    assert reports(spark, f"{scratch}/output")["monthly_counts"].collect()[0]["count"] == 2**32 - 2
 
 
 def _write_partials(spark, folder, name, schema, rows):

@@ -6,7 +6,7 @@ codegen, with no Python evaluation per row.
 """
 
 from ticketflow.functions.colors import canonical_color
-from ticketflow.functions.dates import clamped_date, clock_time
+from ticketflow.functions.dates import clamped_date, clock_time, year_month
 from ticketflow.functions.fields import field, present, split_fields, strict_int
 from ticketflow.functions.months import month_name, month_position
 
@@ -20,4 +20,5 @@ __all__ = [
     "present",
     "split_fields",
     "strict_int",
+    "year_month",
 ]

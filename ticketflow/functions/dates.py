@@ -10,18 +10,13 @@ from ticketflow.functions.fields import strict_int
 # Each supported date layout: the exact shape of the text, and the 1-based
 # (start, length) of its year, month and day digits.
 DATE_LAYOUTS = {
-    "MM/dd/yyyy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", (7, 4), (1, 2), (4, 2)),
-    "yyyyMMdd": (r"^[0-9]{8}$", (1, 4), (5, 2), (7, 2)),
+    "MM/dd/yyyy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", (7, 4), (1, 2), (4, 2)),
+    "yyyyMMdd": (r"^[0-9]{8}\z", (1, 4), (5, 2), (7, 2)),
 }
 
 
-def clamped_date(text: Column, layout: str = "MM/dd/yyyy") -> Column:
-    """Read fixed-width date text, clamping a day past the month's end.
-
-    The text must match the layout exactly, with ASCII digits, month 1-12,
-    day 1-31 and year 0001-9999. A day past the end of its month becomes the
-    month's last day (02/30/2015 is 2015-02-28). Anything else gives NULL.
-    """
+def _date_parts(text: Column, layout: str) -> tuple[Column, Column, Column, Column]:
+    """Whether the text is a date in the layout, and its year, month and day."""
     shape, (ys, yl), (ms, ml), (ds, dl) = DATE_LAYOUTS[layout]
     year = F.substring(text, ys, yl).try_cast("int")
     month = F.substring(text, ms, ml).try_cast("int")
@@ -32,6 +27,26 @@ def clamped_date(text: Column, layout: str = "MM/dd/yyyy") -> Column:
         & day.between(1, 31)
         & (year >= 1)
     )
+    return valid, year, month, day
+
+
+def year_month(text: Column, layout: str = "MM/dd/yyyy") -> Column:
+    """The year and month of date text as struct<year: int, month: int>.
+
+    Reads the same texts as `clamped_date`; clamping never changes the month.
+    """
+    valid, year, month, _ = _date_parts(text, layout)
+    return F.when(valid, F.struct(year.alias("year"), month.alias("month")))
+
+
+def clamped_date(text: Column, layout: str = "MM/dd/yyyy") -> Column:
+    """Read fixed-width date text, clamping a day past the month's end.
+
+    The text must match the layout exactly, with ASCII digits, month 1-12,
+    day 1-31 and year 0001-9999. A day past the end of its month becomes the
+    month's last day (02/30/2015 is 2015-02-28). Anything else gives NULL.
+    """
+    valid, year, month, day = _date_parts(text, layout)
     first = F.make_date(year, month, F.lit(1))
     clamped = F.least(day, F.dayofmonth(F.last_day(first)))
     return F.when(valid, F.date_add(first, clamped - 1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A 32-bit integer as the export writes it: optional sign, ASCII digits,
 # leading zeros allowed, nothing else (no spaces, no decimal point).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:

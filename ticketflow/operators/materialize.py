@@ -19,21 +19,3 @@ def select_once(df: DataFrame, *columns: Column) -> DataFrame:
     """
     return df.select(F.inline(F.array(F.struct(*columns))))
 
-
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a small input over at least `parallelism` tasks before costly work.
-
-    A table stored as a single Parquet row group is read by one task, and
-    parsing it would then use one core. Inputs that already have that many
-    splits (any large table) are returned unchanged, so no shuffle is added
-    where the scan is already parallel.
-    """
-    try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)

@@ -79,16 +79,30 @@ def _all(conditions: list[Column]) -> Column:
     return out
 
 
+# Follows the payload inside an array, so that nothing else can.
+_END = "end-of-payload-6d0c4b1e"
+
+
+def _enclosed(value: Column) -> Column:
+    """The payload and an end mark as a VARIANT array; NULL unless it is UTF-8 text.
+
+    The JSON parser stops after the first value it reads. Inside an array, text
+    that holds anything but one value moves or breaks the mark.
+    """
+    text = value.cast("string")
+    usable = value.isNotNull() & F.is_valid_utf8(text) & ~F.contains(text, F.lit(_END))
+    return F.when(usable, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+
+
+def _enclosed_payload(enclosed: Column) -> Column:
+    """The one JSON value before the end mark, else NULL."""
+    alone = F.try_variant_get(enclosed, "$[1]", "string") == _END
+    return F.when(alone, F.try_variant_get(enclosed, "$[0]", "variant"))
+
+
 def _payload(value: Column) -> Column:
     """The payload as a VARIANT when it is UTF-8 text of one JSON value, else NULL."""
-    text = value.cast("string")
-    whole_text = (
-        value.isNotNull()
-        & F.is_valid_utf8(text)
-        # The parser stops after the first JSON value; an object must also end the text.
-        & F.rtrim(text).endswith("}")
-    )
-    return F.when(whole_text, F.try_parse_json(text))
+    return _enclosed_payload(_enclosed(value))
 
 
 def _shape(payload: Column) -> Column:
@@ -150,11 +164,9 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     Validity filters and decoding read these columns instead of re-parsing
     the text for every member they inspect.
     """
-    parsed = select_once(
-        messages,
-        *[F.col(c) for c in messages.columns],
-        _payload(F.col("value")).alias("payload"),
-    )
+    columns = [F.col(c) for c in messages.columns]
+    enclosed = select_once(messages, *columns, _enclosed(F.col("value")).alias("enclosed"))
+    parsed = select_once(enclosed, *columns, _enclosed_payload(F.col("enclosed")).alias("payload"))
     return select_once(
         parsed, *[F.col(c) for c in parsed.columns], _shape(F.col("payload")).alias("shape")
     )

@@ -21,6 +21,7 @@ from ticketflow.functions import (
     field,
     split_fields,
     strict_int,
+    year_month,
 )
 
 # After trailing commas are dropped, a kept line has a non-empty first field
@@ -42,7 +43,6 @@ def _ticket_columns(fields: Column) -> list[Column]:
     def integer(i: int) -> Column:
         return strict_int(field(fields, i))
 
-    issue_date = clamped_date(text(s.ISSUE_DATE), "MM/dd/yyyy")
     return [
         text(s.SUMMONS_NUMBER).alias("summonsNumber"),
         text(s.PLATE_ID).alias("plateID"),
@@ -98,13 +98,7 @@ def _ticket_columns(fields: Column) -> list[Column]:
         ).alias("hoursInEffect"),
         text(s.METER_NUMBER).alias("meterNumber"),
         integer(s.FEET_FROM_CURB).alias("feetFromCurb"),
-        F.when(
-            issue_date.isNotNull(),
-            F.struct(
-                F.year(issue_date).alias("year"),
-                F.month(issue_date).alias("month"),
-            ),
-        ).alias("violationDate"),
+        year_month(text(s.ISSUE_DATE)).alias("violationDate"),
         clock_time(text(s.VIOLATION_TIME)).alias("violationTime"),
     ]
 

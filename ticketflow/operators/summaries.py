@@ -163,10 +163,11 @@ def all_summaries(tickets: DataFrame, names: list[str] | None = None) -> DataFra
             for k, t in key_types.items()
         ]
         rows.append(F.when(spec.keep(), F.struct(*fields)))
-    emitted = F.filter(F.array(*rows), lambda r: r.isNotNull())
+    # A summary that does not keep the ticket gives a row of NULLs. Dropping it
+    # afterwards keeps the whole step inside generated code.
     return (
-        tickets.select(F.explode(emitted).alias("r"))
-        .select("r.*")
+        tickets.select(F.inline(F.array(*rows)))
+        .where(F.col("summary").isNotNull())
         .groupBy("summary", *key_types)
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -227,8 +228,7 @@ def output_rows(partials: DataFrame) -> DataFrame:
     Each partial row feeds the output of its summary; location and reason rows
     also feed the reason table (reasons summed over locations). One
     aggregation builds every output, keyed by `output_table` with NULL for
-    key columns a table lacks. The month table keeps an INT-range count and
-    fails rather than wrap.
+    key columns a table lacks. Counts are BIGINT in every output.
     """
     output_keys = dict(s.OUTPUT_KEYS)
 
@@ -250,19 +250,9 @@ def output_rows(partials: DataFrame) -> DataFrame:
             row(F.lit(REASON_OUTPUT), {"description": F.col("reason")}),
         ),
     )
-    emitted = F.filter(candidates, lambda r: r.isNotNull())
-    totals = (
-        partials.select(F.explode(emitted).alias("r"))
-        .select("r.*")
+    return (
+        partials.select(F.inline(candidates))
+        .where(F.col("output_table").isNotNull())
         .groupBy("output_table", *output_keys)
-        .agg(F.sum("count").alias("total"))
-    )
-    month_table = SUMMARIES["month"].output_table
-    return totals.select(
-        "output_table",
-        *output_keys,
-        F.when(F.col("output_table") == month_table, checked_int(F.col("total")))
-        .otherwise(F.col("total"))
-        .cast("bigint")
-        .alias("count"),
+        .agg(F.sum("count").cast("bigint").alias("count"))
     )

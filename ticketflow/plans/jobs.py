@@ -21,7 +21,6 @@ from ticketflow import schemas as s
 from ticketflow.operators import messages as msg
 from ticketflow.operators import parse
 from ticketflow.operators import reports as rep
-from ticketflow.operators.materialize import spread
 from ticketflow.operators.summaries import SUMMARIES, compact, compact_all, summarize
 from ticketflow.operators.summaries import rollup_reasons as rollup
 from ticketflow.plans.refresh import partial_paths, read_outputs
@@ -37,7 +36,7 @@ from ticketflow.sources.messages import (
     read_message_log,
     read_message_stream as message_stream,
 )
-from ticketflow.sources.tables import read_partials, read_summaries_partials, summary_partials_path
+from ticketflow.sources.tables import read_summaries_partials, read_summary_partials
 from ticketflow.sources.tables import read_summary as read_stored_summary
 from ticketflow.streaming.summaries import drain, start_summary_stream
 
@@ -45,7 +44,7 @@ from ticketflow.streaming.summaries import drain, start_summary_stream
 # ---------------------------------------------------------------- inputs
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(export_lines(table(spark, folder, "ticket_lines")))
+    return export_lines(table(spark, folder, "ticket_lines"))
 
 
 def _tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +52,7 @@ def _tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(table(spark, folder, "ticket_messages"))
+    return table(spark, folder, "ticket_messages")
 
 
 def _partials(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -239,7 +238,7 @@ def _stream_partials_job(name: str):
         base = work_folder(spark, f"stream-{name}")
         stream_summaries_into(spark, _messages_path(folder), base, names=[name])
         spec = SUMMARIES[name]
-        partials = read_partials(spark, summary_partials_path(base, name), spec.schema)
+        partials = read_summary_partials(spark, base, name, spec.schema)
         if partials is None:
             return spark.createDataFrame([], spec.schema)
         return compact(partials, name)

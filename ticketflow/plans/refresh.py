@@ -45,6 +45,12 @@ class OutputTable:
     schema: StructType
     compaction: Callable[[DataFrame], DataFrame]
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The schema as stored by a refresh, where every count is a BIGINT."""
+        keys = [f for f in self.schema.fields if f.name != "count"]
+        return StructType(keys).add("count", "long")
+
 
 def _compaction(name: str) -> Callable[[DataFrame], DataFrame]:
     return lambda partials: compact(partials, name)
@@ -91,7 +97,7 @@ def refresh_table(
     """
     table = OUTPUT_TABLES[output]
     partials = read_summary(spark, partials_path, table.partial_schema)
-    if partials is None:
+    if partials is None or partials.isEmpty():
         return False
     merged = partials.transform(compaction or table.compaction)
     overwrite_summary(merged, output_path)
@@ -147,8 +153,8 @@ def refresh_all(
 
 
 def read_output(spark: SparkSession, output_base: str, name: str) -> DataFrame | None:
-    """One stored output table with its schema, or None when absent."""
-    return read_summary(spark, f"{output_base}/output_table={name}", OUTPUT_TABLES[name].schema)
+    """One stored output table with BIGINT counts, or None when absent."""
+    return read_summary(spark, f"{output_base}/output_table={name}", OUTPUT_TABLES[name].stored_schema)
 
 
 def read_outputs(spark: SparkSession, output_base: str) -> DataFrame:

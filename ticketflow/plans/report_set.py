@@ -85,7 +85,7 @@ def _stored_tables(spark: SparkSession, output_base: str) -> dict[str, DataFrame
     }
     tables = {}
     for name in present & set(OUTPUT_TABLES):
-        schema = OUTPUT_TABLES[name].schema
+        schema = OUTPUT_TABLES[name].stored_schema
         # A filter on the partition column: Spark reads only that table's folder.
         rows = stored.where(F.col("output_table") == name)
         tables[name] = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -115,7 +115,7 @@ def reports(
     for name, (table, report, order, capped) in {**_REPORTS, **(definitions or {})}.items():
         source = tables.get(table)
         if source is None:
-            source = spark.createDataFrame([], OUTPUT_TABLES[table].schema)
+            source = spark.createDataFrame([], OUTPUT_TABLES[table].stored_schema)
         if name == "monthly_counts":
             rows = report(source, year)
         elif capped:

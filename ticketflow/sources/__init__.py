@@ -8,7 +8,6 @@ from ticketflow.sources.messages import (
     read_message_stream,
 )
 from ticketflow.sources.tables import (
-    append_partial_batches,
     append_partials,
     overwrite_summary,
     read_partials,
@@ -16,7 +15,6 @@ from ticketflow.sources.tables import (
 )
 
 __all__ = [
-    "append_partial_batches",
     "append_partials",
     "export_lines",
     "message_text",

@@ -19,9 +19,10 @@ def export_lines(ticket_lines: DataFrame) -> DataFrame:
     )
 
 
+# A separator of several control characters keeps every line whole.
 _CSV_AS_LINES = dict(
     header=True,
-    sep="\u0001",
+    sep="\u0001\u0002\u0003",
     quote="",
     escape="",
     comment="",

@@ -6,10 +6,11 @@ overwrites its earlier rows instead of adding to them. A compacted table is a
 plain Parquet folder replaced as a whole.
 
 The streaming and backfill jobs keep all eight partial tables in one dataset,
-`<base>/partials`, partitioned by `summary` and `batch_id`: a micro-batch is
-then one distributed write and one commit, and the partial table of one
-summary is the folder `<base>/partials/summary=<name>` (or the dataset
-filtered on `summary`, which Spark prunes to that folder).
+`<base>/partials`, partitioned by `batch_id` and then `summary`: a micro-batch
+is one distributed write of one folder, and writing it again replaces all that
+it wrote before, also where it now has fewer rows or none. The partial table of
+one summary is the dataset filtered on `summary`, which Spark prunes to its
+folders.
 """
 
 from __future__ import annotations
@@ -50,24 +51,10 @@ def overwrite_summary(df: DataFrame, path: str) -> None:
 def append_partials(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch of summary rows under its batch id, exactly once.
 
-    Writing the same batch id again replaces that batch's rows; other batches
-    are untouched.
+    Writing the same batch id again replaces all of that batch's rows, even by
+    none; other batches are untouched.
     """
-    append_partial_batches(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
-
-
-def append_partial_batches(df: DataFrame, path: str) -> None:
-    """Store rows tagged with `batch_id`, replacing each batch id they carry.
-
-    One distributed write for any number of batches: dynamic partition
-    overwrite swaps in exactly the `batch_id=<n>` folders present in `df`.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_partials(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -87,30 +74,29 @@ def partials_path(base: str) -> str:
     return f"{base}/partials"
 
 
-def summary_partials_path(base: str, summary: str) -> str:
-    """The partial table of one summary inside the dataset under `base`."""
-    return f"{partials_path(base)}/summary={summary}"
-
-
 def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> None:
     """Store one micro-batch of all-summary rows (`summary`, keys, `count`) at once.
 
-    One write replaces exactly the `(summary, batch_id)` partitions the batch
-    produces, so a replayed batch id overwrites its earlier rows. The rows are
-    written straight from the aggregation's tasks: adaptive execution merges
-    small post-shuffle partitions (a small batch adds about one file per
-    summary) and keeps large ones apart, so no summary is forced into a
-    single task.
+    The batch's folder is replaced as a whole, so a replayed batch id leaves
+    nothing of its earlier rows. The rows are written straight from the
+    aggregation's tasks: adaptive execution merges small post-shuffle partitions
+    and keeps large ones apart, so no summary is forced into a single task.
     """
-    tagged = summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    (
-        tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("summary", "batch_id")
-        .parquet(partials_path(base))
-    )
+    folder = f"{partials_path(base)}/batch_id={batch_id}"
+    summaries.write.mode("overwrite").partitionBy("summary").parquet(folder)
 
 
 def read_summaries_partials(spark: SparkSession, base: str) -> DataFrame | None:
     """Every summary's partial rows under `base`, with `batch_id`; None when absent."""
     return read_partials(spark, partials_path(base), SUMMARIES)
+
+
+def read_summary_partials(
+    spark: SparkSession, base: str, summary: str, schema: StructType
+) -> DataFrame | None:
+    """The partial rows of one summary under `base`, with `batch_id`; None when absent."""
+    rows = read_summaries_partials(spark, base)
+    if rows is None:
+        return None
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return rows.where(F.col("summary") == summary).select(*cols, "batch_id")
