@@ -31,6 +31,10 @@ WORDS = 5
 SIMILAR = 75
 #: Values in a sketch.
 SKETCH = 64
+#: Share of sketch values that similar documents have in common at least; 3.7 standard errors below the mean of pairs at the limit.
+IN_COMMON = 0.55
+#: Rounds that compare one member of each list with the others.
+HUB_ROUNDS = 2
 #: Estimates below this rule a pair out; that is over four standard errors below SIMILAR.
 ESTIMATE = 50
 #: Texts are hashed in slices of about so many bytes.
@@ -124,7 +128,8 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     """The lists each node belongs to: value, node, n_shingles.
 
     `nodes` has node, n_shingles and sketch. Similar documents share at least
-    half of their sketch values, so they share one of the rarer half of either.
+    IN_COMMON of their sketch values, so they share one of the rarest that are
+    left when that many are set aside.
     Values that a single node has need no list.
     """
     values = nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
@@ -133,7 +138,7 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     listed = values.join(shared, "value").withColumn("rank", F.row_number().over(rarest_first)).withColumn(
         "alone", F.col("held") - F.count("*").over(Window.partitionBy("node"))
     )
-    return listed.where(F.col("rank") + F.col("alone") <= F.col("held") - F.floor(F.col("held") / 2) + 1).select("value", "node", "n_shingles")
+    return listed.where(F.col("rank") + F.col("alone") <= F.col("held") - F.floor(F.col("held") * IN_COMMON) + 1).select("value", "node", "n_shingles")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -151,29 +156,59 @@ def verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return near.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * SIMILAR).select("a", "b")
 
 
-def link_lists(lists: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components of similar nodes that meet in `lists`: node, component."""
-    hubs = lists.groupBy("value").agg(F.min(F.struct("node", "n_shingles")).alias("hub"))
-    comparable = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * SIMILAR
-    first = lists.join(stored(hubs, "hubs"), "value").where(
-        (F.col("node") != F.col("hub.node")) & comparable(F.col("n_shingles"), F.col("hub.n_shingles"))
-    )
-    pairs = stored(first.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct(), "hub-pairs")
-    links = stored(verified(pairs, nodes, sets), "hub-links")
-    found = components(links)
+def _comparable(x: F.Column, y: F.Column) -> F.Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(x, y) * 100 >= F.greatest(x, y) * SIMILAR
+
 
-    # Lists in one component are settled; in the others, pairs across components remain.
-    placed = stored(
-        lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed"
+def open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Members, with their component, of the lists that are in several components.
+
+    Of lists with the same members, as the values of one shared passage make,
+    one is enough.
+    """
+    placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stored(placed, "placed")
+    members = placed.groupBy("value").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("nodes"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("again"),
     )
-    open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = stored(placed.join(open_lists.select("value"), "value"), "open-lists")
+    distinct = members.where("low <> high").groupBy("size", "nodes", "again").agg(F.min("value").alias("value"))
+    return stored(placed.join(distinct.select("value"), "value"), "open-lists")
+
+
+def link_lists(lists: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components of similar nodes that meet in `lists`: node, component.
+
+    In every round one member of each open list, another each time, is compared
+    with the members outside its component. That settles groups of any size in
+    few rounds, with as many pairs as lists have members. Pairs that are still
+    apart in an open list are compared at the end.
+    """
+    rest = lists.withColumn("component", F.col("node"))
+    links = tried = found = None
+    for turn in range(HUB_ROUNDS):
+        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n_shingles", "component")).alias("hub")
+        hubs = stored(rest.groupBy("value").agg(hub), "hubs")
+        pairs = rest.join(hubs, "value").where(
+            (F.col("component") != F.col("hub.component")) & _comparable(F.col("n_shingles"), F.col("hub.n_shingles"))
+        )
+        pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "hub-pairs")
+        more = stored(verified(pairs, nodes, sets), "hub-links")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        if links is not None and more.isEmpty():
+            break
+        links = more if links is None else links.unionByName(more)
+        found = components(links)
+        rest = open_lists(rest.drop("component"), found)
+
     one, other = (rest.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n_shingles", "component"))) for x in "ab")
     across = one.join(other, "value").where(
         (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
-        & comparable(F.col("n_shingles_a"), F.col("n_shingles_b"))
+        & _comparable(F.col("n_shingles_a"), F.col("n_shingles_b"))
     )
-    untried = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    untried = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(verified(stored(untried, "cross-pairs"), nodes, sets), "cross-links")
     return found if more.isEmpty() else components(links.unionByName(more))
 
