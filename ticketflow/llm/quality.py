@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm.learning import fold, isotonic, labelled_sample
+from ticketflow.llm.learning import SAMPLE_TASKS, fold, isotonic, labelled_sample
 from ticketflow.llm.storage import stored
 from ticketflow.session import table
 
@@ -133,7 +133,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_L
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["part"])
 
     calibrates = fold(F.col("doc_id"), 20) % 5 == 0
-    parts = sample.where(~calibrates).mapInArrow(sums, "part binary").collect()  # one small matrix per task
+    parts = sample.where(~calibrates).coalesce(SAMPLE_TASKS).mapInArrow(sums, "part binary").collect()  # one small matrix per task
     total = sum(np.frombuffer(r["part"]).reshape(FOURIER_FEATURES + 1, -1) for r in parts)
     rows = total[-1, -2]
     model.weights = np.linalg.solve(total[:, :-1] + RIDGE * max(rows, 1) / FOURIER_FEATURES * np.eye(FOURIER_FEATURES + 1), total[:, -1])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm.learning import fold, labelled_sample
+from ticketflow.llm.learning import SAMPLE_TASKS, fold, labelled_sample
 from ticketflow.llm.storage import stored
 from ticketflow.session import table
 
@@ -91,7 +91,8 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
 def log_count_ratios(sample: DataFrame) -> np.ndarray:
     """Per table slot, how much likelier it occurs in texts of label 1, as a logarithm.
 
-    Every task counts its own texts; the driver adds up one table per task.
+    Every task counts its own texts; the driver adds up one table per task, of
+    which there are SAMPLE_TASKS at most.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << TABLE_BITS), np.int32)
@@ -106,7 +107,7 @@ def log_count_ratios(sample: DataFrame) -> np.ndarray:
             rows += np.bincount(labels, minlength=2)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([rows.tobytes()])], ["counts", "rows"])
 
-    parts = sample.mapInArrow(count, "counts binary, rows binary").collect()
+    parts = sample.coalesce(SAMPLE_TASKS).mapInArrow(count, "counts binary, rows binary").collect()
     counts = sum(np.frombuffer(p["counts"], np.int32).reshape(2, -1) for p in parts)
     rows = sum(np.frombuffer(p["rows"], np.int64) for p in parts)
     ratios = np.log((counts[1] + 1) / (rows[1] + 2)) - np.log((counts[0] + 1) / (rows[0] + 2))
