@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,3 +219,32 @@ def test_empty_tables_and_missing_labels(spark, docs, scratch):
     assert {r.score for r in toxicity.toxicity_scores(docs, labels).collect()} == {0.0}
     unknown = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language.language_labels(unknown).collect()} == {"und"}
+
+
+def test_blocks_join_the_components_that_all_pairs_join():
+    """Chains, outliers and sets of different sizes, with some components known before."""
+    rng = np.random.default_rng(5)
+    base = rng.choice(10**12, 300, replace=False)
+    sets = []
+    for i in range(120):
+        kept = base[rng.random(300) > rng.uniform(0, 0.3)]
+        sets.append(np.unique(np.concatenate([kept, rng.choice(10**12, rng.integers(0, 60))])))
+    sets += [np.array([7]), np.array([7]), np.array([8, 9])]
+    known = [0 if i < 5 else i for i in range(len(sets))]
+    block = pa.table({"node": range(len(sets)), "component": known, "shingles": [s.tolist() for s in sets]})
+
+    def joined(links):
+        root = list(known)
+        for a, b in links:
+            root = [root[b] if r == root[a] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == x) for x in root}
+
+    def similar(a, b):
+        shared = len(np.intersect1d(sets[a], sets[b]))
+        return shared * 100 >= (len(sets[a]) + len(sets[b]) - shared) * 75
+
+    found = near_dedup.block_links(block).to_pylist()
+    assert all(similar(x["a"], x["b"]) for x in found)
+    expected = joined((a, b) for a in range(len(sets)) for b in range(a) if similar(a, b))
+    assert 1 < len(expected) < len(sets) - 5
+    assert joined((x["a"], x["b"]) for x in found) == expected

@@ -7,9 +7,10 @@ sketches drops pairs that are far apart, and the full sets decide the rest.
 
 Copies are compared once, as one class. A document enters only the lists of its
 rarest values, which any document similar enough shares, so a passage that many
-documents quote does not bring them together. In a list, members are compared
-with one of them first; only where that leaves a list in several components are
-its other pairs looked at.
+documents quote does not bring them together. The members of a list are first
+compared with its hub, the one that holds the fewest values of its own; that settles
+groups of any size in one pass. What the hubs leave apart is compared block by block,
+and a block sends on only the links that join components.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SIMILAR = 75
 SKETCH = 64
 #: Share of sketch values that similar documents have in common at least; 3.7 standard errors below the mean of pairs at the limit.
 IN_COMMON = 0.55
-#: Rounds that compare one member of each list with the others.
-HUB_ROUNDS = 2
+#: Shingles in a block of documents that meets other blocks in one task, on average.
+BLOCK_SHINGLES = 200_000
 #: Estimates below this rule a pair out; that is over four standard errors below SIMILAR.
 ESTIMATE = 50
 #: Texts are hashed in slices of about so many bytes.
@@ -125,12 +126,12 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
-    """The lists each node belongs to: value, node, n_shingles.
+    """The lists each node belongs to: value, node, n_shingles, alone.
 
     `nodes` has node, n_shingles and sketch. Similar documents share at least
     IN_COMMON of their sketch values, so they share one of the rarest that are
     left when that many are set aside.
-    Values that a single node has need no list.
+    Values that a single node has need no list; `alone` counts them.
     """
     values = nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     shared = stored(values.groupBy("value").count().where("count > 1"), "shared-values")
@@ -138,7 +139,7 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     listed = values.join(shared, "value").withColumn("rank", F.row_number().over(rarest_first)).withColumn(
         "alone", F.col("held") - F.count("*").over(Window.partitionBy("node"))
     )
-    return listed.where(F.col("rank") + F.col("alone") <= F.col("held") - F.floor(F.col("held") * IN_COMMON) + 1).select("value", "node", "n_shingles")
+    return listed.where(F.col("rank") + F.col("alone") <= F.col("held") - F.floor(F.col("held") * IN_COMMON) + 1).select("value", "node", "n_shingles", "alone")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -161,55 +162,79 @@ def _comparable(x: F.Column, y: F.Column) -> F.Column:
     return F.least(x, y) * 100 >= F.greatest(x, y) * SIMILAR
 
 
-def open_lists(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """Members, with their component, of the lists that are in several components.
+def block_links(block: pa.Table) -> pa.Table:
+    """Links (a, b) between similar documents, enough to join all components of `block` that similar pairs connect.
 
-    Of lists with the same members, as the values of one shared passage make,
-    one is enough.
+    `block` has node, component and shingles. Each document outside the most
+    frequent component is compared with those of other components: by their
+    sketches, and where these have enough in common by the full sets.
     """
-    placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stored(placed, "placed")
-    members = placed.groupBy("value").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("node")).alias("nodes"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("again"),
-    )
-    distinct = members.where("low <> high").groupBy("size", "nodes", "again").agg(F.min("value").alias("value"))
-    return stored(placed.join(distinct.select("value"), "value"), "open-lists")
+    nodes, component = block["node"].to_numpy(), block["component"].to_numpy().copy()
+    sets = block["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    ends = np.cumsum(sizes)
+    # Codes keep the order of the hashes, so a set's first codes are its sketch.
+    hashes, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    parts = np.split(codes, ends[:-1])
+    sketch = np.full((len(nodes), SKETCH), len(hashes))
+    for row, part in zip(sketch, parts):
+        row[: len(part)] = part[:SKETCH]
+    held = np.minimum(sizes, SKETCH)
+    ids, counts = np.unique(component, return_counts=True)
+    main = ids[counts.argmax()]
+    marked = np.zeros(len(hashes) + 1, bool)
+    links = []
+    for x in range(len(nodes)):
+        if component[x] == main:
+            continue
+        open_ = (component != component[x]) & ((component == main) | (np.arange(len(nodes)) > x))
+        open_ &= np.minimum(sizes, sizes[x]) * 100 >= np.maximum(sizes, sizes[x]) * SIMILAR
+        others = np.flatnonzero(open_)
+        marked[parts[x][:SKETCH]] = True
+        common = np.count_nonzero(marked[sketch[others]], axis=1)
+        others = others[common >= np.floor(np.minimum(held[others], held[x]) * IN_COMMON)]
+        marked[parts[x]] = True
+        for y in others:
+            if component[y] == component[x]:
+                continue
+            shared = np.count_nonzero(marked[parts[y]])
+            if shared * 100 >= (sizes[x] + sizes[y] - shared) * SIMILAR:
+                links.append((nodes[x], nodes[y]))
+                gone, stays = (component[y], component[x]) if component[x] == main else (component[x], component[y])
+                component[component == gone] = stays
+        marked[parts[x]] = False
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def link_lists(lists: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Components of similar nodes that meet in `lists`: node, component.
 
-    In every round one member of each open list, another each time, is compared
-    with the members outside its component. That settles groups of any size in
-    few rounds, with as many pairs as lists have members. Pairs that are still
-    apart in an open list are compared at the end.
+    Lists with the same hub are one neighbourhood, as the many values of one
+    passage have nearly the same members. A neighbourhood that comparisons with
+    its hub leave in several components is dealt into blocks, of which every two
+    meet in one task.
     """
-    rest = lists.withColumn("component", F.col("node"))
-    links = tried = found = None
-    for turn in range(HUB_ROUNDS):
-        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n_shingles", "component")).alias("hub")
-        hubs = stored(rest.groupBy("value").agg(hub), "hubs")
-        pairs = rest.join(hubs, "value").where(
-            (F.col("component") != F.col("hub.component")) & _comparable(F.col("n_shingles"), F.col("hub.n_shingles"))
-        )
-        pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "hub-pairs")
-        more = stored(verified(pairs, nodes, sets), "hub-links")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if links is not None and more.isEmpty():
-            break
-        links = more if links is None else links.unionByName(more)
-        found = components(links)
-        rest = open_lists(rest.drop("component"), found)
-
-    one, other = (rest.select("value", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "n_shingles", "component"))) for x in "ab")
-    across = one.join(other, "value").where(
-        (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
-        & _comparable(F.col("n_shingles_a"), F.col("n_shingles_b"))
-    )
-    untried = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(verified(stored(untried, "cross-pairs"), nodes, sets), "cross-links")
+    hub = F.min(F.struct("alone", F.xxhash64("node"), "node", F.col("n_shingles").alias("size"))).alias("hub")
+    hubs = stored(lists.groupBy("value").agg(hub), "hubs")
+    around = stored(lists.join(hubs, "value").select("hub.node", "hub.size", F.col("node").alias("member"), "n_shingles")
+                    .toDF("hub", "hub_size", "node", "n_shingles").distinct(), "neighbourhoods")
+    pairs = around.where((F.col("hub") != F.col("node")) & _comparable(F.col("n_shingles"), F.col("hub_size")))
+    pairs = pairs.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    links = stored(verified(stored(pairs, "hub-pairs"), nodes, sets), "hub-links")
+    found = components(links)
+
+    placed = stored(around.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    apart = placed.groupBy("hub").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+    ).where("low <> high AND members > 2").select("hub", "blocks")
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    dealt = placed.join(apart, "hub").select(
+        "hub", "node", "component", "blocks", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    ).where("block <> other OR blocks = 1")
+    dealt = dealt.select("hub", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "component")
+    more = stored(dealt.join(sets, "node").groupBy("hub", "one", "two").applyInArrow(block_links, "a long, b long"), "block-links")
     return found if more.isEmpty() else components(links.unionByName(more))
 
 
