@@ -33,6 +33,7 @@ def read_message_stream(
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the message log from its earliest record, as a stream.
 
@@ -40,6 +41,8 @@ def read_message_stream(
     earliest offset; otherwise streams the Parquet records under `path` in
     file order. The checkpoint of the query that consumes the stream records
     how far it got, so a restart neither skips nor repeats records.
+    `min_partitions` lets several tasks share a topic partition that a frequent
+    key has filled.
     """
     if bootstrap_servers:
         reader = (
@@ -51,6 +54,8 @@ def read_message_stream(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return reader.load().select(*[f.name for f in MESSAGE.fields])
     if path is None:
         raise ValueError("give a message folder path or Kafka servers and topic")
