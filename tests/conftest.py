@@ -15,6 +15,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from ticketflow.session import keep_last_members
+
 PROJECT_TABLES = (
     "ticket_lines", "ticket_messages", "state_partials", "month_partials", "time_partials",
     "location_reason_partials", "location_partials", "precinct_squad_partials",
@@ -39,6 +41,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    keep_last_members(session)
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ticketflow-test-"))
     yield session

@@ -57,8 +57,9 @@ CASES = [
     (with_changes(vehicle="FORD"), False),
     (with_changes(summonsNumber=1), False),
     (with_changes(lawSection="408"), False),
-    (with_changes(lawSection=7.5), False),
-    (with_changes(feetFromCurb=2147483648), False),
+    *[(with_changes(lawSection=n), True) for n in (7.0, 2.5, 99999999999, 2**63, 10**40)],
+    (json.dumps(BASE)[:-1] + ', "lawSection": 1e2}', True),
+    (with_changes(lawSection=True), False),
     (with_changes(vehicle={"make": 5}), False),
     (with_changes(violationDate={"year": 2015}), False),
     (with_changes(violationTime={"hour": "4", "minutes": 10}), False),
@@ -67,7 +68,9 @@ CASES = [
     (with_changes(violationTime=[4, 10]), False),
     (with_changes(hoursInEffect=[]), False),
     (with_changes(feetFromCurb=2147483647, lawSection=-2147483648), True),
-    (with_changes(issueData={"code": 2**63}), False),
+    (with_changes(issueData={"code": 2**63}), True),
+    ('{"plateID": 1, "x": 1, "x": 2, ' + json.dumps(BASE)[1:], True),
+    (json.dumps(BASE)[:-1] + ', "plateID": 1}', False),
 ]
 
 
@@ -106,6 +109,18 @@ def test_decode_drops_unknown_members_and_keeps_empty_strings(spark):
     assert t.violationTime.hour == 4 and t.violationDate is None
 
 
+@pytest.mark.parametrize("number,law_section,code", [
+    ("7.0", 7, 7), ("2.5", 2, 2), ("-2.5", -2, -2), ("1e2", 100, 100), ("99999999999", 1215752191, 99999999999),
+    ("2147483648", -2147483648, 2147483648), ("-2147483649.5", 2147483647, -2147483649),
+    ("9223372036854775808", 0, -(2**63)), ("1e300", 0, 0),
+])
+def test_integers_are_read_from_any_number(spark, number, law_section, code):
+    payload = json.dumps(BASE)[:-1] + f', "lawSection": {number}, "issueData": {{"code": {number}}}}}'
+    df = spark.createDataFrame([(0, 1, payload.encode())], "partition int, offset long, value binary")
+    t = msg.admitted_tickets(df).collect()[0]
+    assert (t.lawSection, t.issueData.code) == (law_section, code)
+
+
 def test_encode_omits_nulls_and_keeps_required_records(spark):
     lines = spark.createDataFrame([(2, "1,P,,x")], "line_no long, line string")
     encoded = msg.encode_messages(parse.parse_tickets(lines)).collect()[0]

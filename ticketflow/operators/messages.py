@@ -10,6 +10,8 @@ casts the same VARIANT to the ticket struct.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
@@ -54,17 +56,30 @@ def _kind(leaf: Column) -> Column:
     return F.coalesce(F.schema_of_variant(leaf), F.lit("VOID"))
 
 
+def _numeric(kind: Column) -> Column:
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+
+
+def _whole(leaf: Column, dtype) -> Column:
+    """A JSON number as a 32- or 64-bit integer: the fraction is cut, the rest wraps around.
+
+    Of a number with more than 28 digits before the point nothing but 0 is left.
+    """
+    half = Decimal(2 ** (31 if isinstance(dtype, IntegerType) else 63))
+    left = F.try_variant_get(leaf, "$", "decimal(38,9)") % F.lit(2 * half)
+    left = F.when(left < 0, F.ceil(left)).otherwise(F.floor(left))
+    left = F.when(left >= half, left - 2 * half).when(left < -half, left + 2 * half).otherwise(left)
+    return F.when(_numeric(_kind(leaf)), F.coalesce(left, F.lit(0)).cast(dtype))
+
+
 def _leaf(leaf: Column, dtype, optional: bool) -> Column:
     """True when a VARIANT leaf has the JSON type of a schema leaf (or is
     absent or null, when `optional`). The type name is computed once."""
     kind = _kind(leaf)
     if isinstance(dtype, StringType):
         ok = F.when(kind == "STRING", True)
-    elif isinstance(dtype, IntegerType):
-        # An integral JSON number within the 32-bit range.
-        ok = F.when(kind == "BIGINT", F.try_variant_get(leaf, "$", "int").isNotNull())
-    elif isinstance(dtype, LongType):
-        ok = F.when(kind == "BIGINT", True)
+    elif isinstance(dtype, (IntegerType, LongType)):
+        ok = F.when(_numeric(kind), True)
     else:
         raise TypeError(f"no JSON check for {dtype}")
     if optional:
@@ -114,9 +129,9 @@ def fits_ticket_schema(shape: Column, payload: Column) -> Column:
 
     summonsNumber and plateID must be strings; the five required records must
     be objects (possibly empty); every other known member that is present and
-    not null must have its leaf's JSON type (strings, integral numbers within
-    the leaf's range); violationDate and violationTime, when present and not
-    null, must be objects with both integer leaves. Names are case-sensitive
+    not null must have its leaf's JSON type (a string, or any number for an
+    integer leaf); violationDate and violationTime, when present and not
+    null, must be objects with two numbers. Names are case-sensitive
     and unknown members are ignored. Never NULL.
     """
     checks = [
@@ -189,6 +204,20 @@ def decode_payload(value: Column) -> Column:
     return _as_ticket(_payload(value))
 
 
+def _ticket_leaves() -> list[Column]:
+    """The ticket's columns from `payload` cast to a ticket `t`, with numbers the cast cannot hold from `shape`."""
+
+    def value(of: Column, shape: Column, dtype) -> Column:
+        if isinstance(dtype, StringType):
+            return of
+        if not isinstance(dtype, StructType):
+            return F.coalesce(of, _whole(shape, dtype))
+        leaves = [value(of[f.name], shape[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(of.isNotNull(), F.struct(*leaves))
+
+    return [value(F.col("t")[f.name], F.col("shape")[f.name], f.dataType).alias(f.name) for f in s.TICKET.fields]
+
+
 def validate_messages(messages: DataFrame) -> DataFrame:
     """One row per message: partition, offset and whether its payload is valid."""
     return parsed_messages(messages).select("partition", "offset", _valid_column().alias("valid"))
@@ -204,8 +233,8 @@ def admitted_tickets(messages: DataFrame) -> DataFrame:
     return (
         parsed_messages(messages)
         .where(_valid_column())
-        .select(_as_ticket(F.col("payload")).alias("t"))
-        .select("t.*")
+        .select("shape", _as_ticket(F.col("payload")).alias("t"))
+        .select(*_ticket_leaves())
     )
 
 

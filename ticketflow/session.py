@@ -47,6 +47,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def keep_last_members(spark: SparkSession) -> None:
+    """Let a JSON object repeat a member, of which the last counts, instead of failing to parse."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,3 +69,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """True when the URI names an existing folder."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that a glob pattern names, in any Hadoop file system."""
+    fs, hpath = _hadoop_path(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(hpath) or []]
