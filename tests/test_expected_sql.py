@@ -27,6 +27,7 @@ CASES = {
     "precinct_squad_summary": (jobs.precinct_squad_summary, sql.PRECINCT_SQUAD_SUMMARY_SQL),
     "make_summary": (jobs.make_summary, sql.MAKE_SUMMARY_SQL),
     "color_summary": (jobs.color_summary, sql.COLOR_SUMMARY_SQL),
+    "location_profiles": (jobs.location_profiles, sql.LOCATION_PROFILES_SQL),
     "compact_states": (jobs.compact_states, sql.COMPACT_STATES_SQL),
     "compact_months": (jobs.compact_months, sql.COMPACT_MONTHS_SQL),
     "compact_times": (jobs.compact_times, sql.COMPACT_TIMES_SQL),

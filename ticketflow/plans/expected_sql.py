@@ -181,6 +181,22 @@ def _all_summaries(summaries: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+LOCATION_PROFILES_SQL = f"""
+WITH t AS (SELECT * FROM ({TICKETS_SQL}) WHERE {_present("location")}),
+reasons AS (
+  SELECT location, description, count(*) AS n FROM t WHERE {_present("description")} GROUP BY location, description
+  QUALIFY row_number() OVER (PARTITION BY location ORDER BY n DESC, description) = 1
+),
+hours AS (
+  SELECT location, hour, count(*) AS n FROM t WHERE hour IS NOT NULL GROUP BY location, hour
+  QUALIFY row_number() OVER (PARTITION BY location ORDER BY n DESC, hour) = 1
+)
+SELECT location, count(*) AS tickets, count(DISTINCT nullif(plate, '')) AS plates,
+       any_value(r.description) AS reason, coalesce(any_value(r.n), 0) AS reason_tickets,
+       CAST(any_value(h.hour) AS INTEGER) AS hour, coalesce(any_value(h.n), 0) AS hour_tickets
+FROM t LEFT JOIN reasons r USING (location) LEFT JOIN hours h USING (location) GROUP BY location
+"""
+
 BACKFILL_SUMMARIES_FROM_FILES_SQL = _all_summaries(_FILE_SUMMARIES)
 
 MONTHLY_COUNTS_FROM_FILES_SQL = f"""
@@ -228,18 +244,10 @@ def _jtype(path: str) -> str:
     return f"json_type({_member(path)})"
 
 
-def _is_int(path: str, bits: int) -> str:
-    lo, hi = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
-    return (
-        f"({_jtype(path)} IN ('BIGINT', 'UBIGINT') AND "
-        f"TRY_CAST(json_extract_string({_member(path)}, '$') AS HUGEINT) BETWEEN {lo} AND {hi})"
-    )
-
-
 def _fits(path: str, kind: str) -> str:
     if kind == "string":
         return f"({_jtype(path)} = 'VARCHAR')"
-    return _is_int(path, 32 if kind == "int" else 64)
+    return f"({_jtype(path)} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE'))"
 
 
 def _optional(path: str, kind: str) -> str:

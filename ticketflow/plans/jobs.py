@@ -21,6 +21,7 @@ from ticketflow import schemas as s
 from ticketflow.operators import messages as msg
 from ticketflow.operators import parse
 from ticketflow.operators import reports as rep
+from ticketflow.operators.profiles import location_profiles as profile_locations
 from ticketflow.operators.summaries import SUMMARIES, compact, compact_all, summarize
 from ticketflow.operators.summaries import rollup_reasons as rollup
 from ticketflow.plans.refresh import partial_paths, read_outputs
@@ -28,7 +29,7 @@ from ticketflow.plans.refresh import refresh_all as refresh_outputs
 from ticketflow.plans.refresh import refresh_table as refresh_one
 from ticketflow.plans.pipelines import admit_messages, backfill_lines, backfill_messages, ingest_lines
 from ticketflow.plans.report_set import report_set as stored_report_set
-from ticketflow.session import table, work_folder
+from ticketflow.session import keep_last_members, table, work_folder
 from ticketflow.sources.lines import export_lines
 from ticketflow.sources.messages import (
     message_text,
@@ -52,6 +53,7 @@ def _tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    keep_last_members(spark)
     return table(spark, folder, "ticket_messages")
 
 
@@ -119,6 +121,11 @@ make_summary = _summary_job("make")
 color_summary = _summary_job("color")
 
 
+def location_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, plates, main reason and busiest hour of every violation location."""
+    return profile_locations(_tickets(spark, folder))
+
+
 def monthly_counts_from_files(spark: SparkSession, folder: str, year: int = 2015) -> DataFrame:
     """Tickets per month of one year straight from the export lines, in calendar order."""
     months = summarize(_tickets(spark, folder), "month")
@@ -216,6 +223,7 @@ def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_summaries_into(spark: SparkSession, messages_path: str, base: str, names=None) -> None:
     """Drain the message log at `messages_path` into partial tables under `base`."""
+    keep_last_members(spark)
     query = start_summary_stream(
         spark,
         message_stream(spark, path=messages_path),

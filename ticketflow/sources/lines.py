@@ -56,10 +56,17 @@ def read_export_stream(spark: SparkSession, folder: str, max_files: int | None =
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Body lines of CSV export files, read as whole unsplit lines.
 
-    The CSV reader drops the first line of every file and skips blank lines;
+    The CSV reader drops the first line of every file and skips blank lines
+    (`read_blank_lines` gives those that are not empty);
     the separator and quote are disabled so each line comes back exactly as
     written, quotes and trailing commas included. Files are split across
     tasks like any text input. Columns: `source_file`, `line_no` (NULL:
     positions are not tracked inside split files) and `line`.
     """
     return _with_source(spark.read.schema("line string").options(**_CSV_AS_LINES).csv(paths))
+
+
+def read_blank_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of nothing but spaces and control characters, which `read_export_files` skips."""
+    text = spark.read.text(paths).withColumnRenamed("value", "line")
+    return _with_source(text.where(F.col("line").rlike(r"\A[\x00-\x20]+\z")))

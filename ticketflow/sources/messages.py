@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ticketflow.schemas import MESSAGE
 from ticketflow.session import is_folder
 
+DEFAULT_TOPIC = "parking-tickets"
+
 
 def _file_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(MESSAGE)
@@ -82,7 +84,7 @@ def publish_messages(
     *,
     path: str | None = None,
     bootstrap_servers: str | None = None,
-    topic: str = "parking-tickets",
+    topic: str = DEFAULT_TOPIC,
     mode: str = "append",
 ) -> None:
     """Write keyed messages (`key`, `value`, text or bytes) to a topic or folder.

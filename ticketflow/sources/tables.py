@@ -15,12 +15,15 @@ folders.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketflow.schemas import SUMMARIES
+from ticketflow.session import matching_paths
 
 # Read errors that mean "there is no table here yet".
 _ABSENT = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
@@ -86,9 +89,39 @@ def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> No
     summaries.write.mode("overwrite").partitionBy("summary").parquet(folder)
 
 
+def _merges(spark: SparkSession, base: str, inside: str = "") -> list[re.Match]:
+    paths = matching_paths(spark, f"{base}/merged/generation=*{inside}")
+    return [re.search(r"/generation=(\d+)(?:/batch_id=(\d+)/summary=(\w+))?", path) for path in paths]
+
+
+def new_merge_path(spark: SparkSession, base: str) -> str:
+    """Where the next merge of old batches goes; unfinished merges keep their numbers."""
+    return f"{base}/merged/generation={max([0, *(int(m[1]) for m in _merges(spark, base))]) + 1}"
+
+
+def last_merge(spark: SparkSession, base: str) -> tuple[int, dict[str, int]]:
+    """The newest finished merge (0 when there is none) and the last batch in it, per summary."""
+    number = max([0, *(int(m[1]) for m in _merges(spark, base, "/_SUCCESS"))])
+    found = _merges(spark, base, "/batch_id=*/summary=*")
+    return number, {m[3]: int(m[2]) for m in found if int(m[1]) == number}
+
+
 def read_summaries_partials(spark: SparkSession, base: str) -> DataFrame | None:
-    """Every summary's partial rows under `base`, with `batch_id`; None when absent."""
-    return read_partials(spark, partials_path(base), SUMMARIES)
+    """Every summary's partial rows under `base`, with `batch_id`; None when absent.
+
+    Batches that `consolidate_partials` merged are read from the merge alone.
+    """
+    rows = read_partials(spark, partials_path(base), SUMMARIES)
+    number, upto = last_merge(spark, base)
+    if not number:
+        return rows
+    merged = read_partials(spark, f"{base}/merged/generation={number}", SUMMARIES)
+    if rows is None:
+        return merged
+    # Conditions on folder names, so merged batches are not even opened.
+    for summary, last in upto.items():
+        rows = rows.where((F.col("summary") != summary) | (F.col("batch_id") > last) | (F.col("batch_id") < 0))
+    return rows.unionByName(merged)
 
 
 def read_summary_partials(
