@@ -182,6 +182,19 @@ def test_leaks_survive_replaced_words(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_leak_word_for_word(spark):
+    long = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    items = ["Who wrote the Iliad?", "水の沸点は何度か", "दिल्ली", "น้ำเดือด", "yes", long, "one two three four five six seven eight nine"]
+    texts = [
+        "Asked who wrote\nthe iliad, he slept.", "問題:水の沸点は何度か。百度", "नई दिल्ली में", "ที่น้ำเดือดแล้ว", "Yes", f"诗云{long.replace('闻', '听')}也",
+        "zero one two three four five six seven eight nine ten",
+    ]
+    near = ["who wrote an iliad", "水の融点は何度か", "दलील", "นำเดือด", "yesterday", long[:9], "one two three four five six seven eight ten nine", None, ""]
+    docs = spark.createDataFrame([*enumerate(texts + near)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 0, 4), (1, 1, 8), (2, 2, 1), (3, 3, 6), (4, 4, 1), (5, 5, 14), (6, 6, 9)}
+
+
 def read(spark, folder, name):
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
