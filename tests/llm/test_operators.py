@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +196,19 @@ def test_short_items_leak_word_for_word(spark):
     assert {tuple(r) for r in found.collect()} == {(0, 0, 4), (1, 1, 8), (2, 2, 1), (3, 3, 6), (4, 4, 1), (5, 5, 14), (6, 6, 9)}
 
 
+def test_leaks_are_found_wherever_words_are_replaced(spark):
+    items, rows = {}, []
+    for n, replaced in ((10, 2), (11, 2), (12, 2), (13, 2), (14, 2), (15, 3)):
+        items[n] = [f"w{n}x{i}" for i in range(n)]
+        rows += [(n, " ".join("new" if i in gone else w for i, w in enumerate(items[n]))) for gone in combinations(range(n), replaced)]
+    items[40] = [f"v{i}" for i in range(40)]
+    rows += [(40, " ".join("new" if i % 4 == k else w for i, w in enumerate(items[40]))) for k in range(4)]
+    docs = spark.createDataFrame([(i, f"before it {t} after" if i % 2 else t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.shared_words for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(i, n): {15: 12, 40: 12}.get(n, n - 2) for i, (n, _) in enumerate(rows)}
+
+
 def read(spark, folder, name):
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -1,6 +1,6 @@
 """Benchmark leaks found with spaced seeds.
 
-A seed reads ten neighbouring words through a mask that ignores some of them,
+A seed reads five of up to nine neighbouring words through a mask that ignores some of them,
 so a passage is still found where a word was replaced, as long as one mask
 skips it. Seeds of the benchmark and of the corpus meet in a join; around every
 hit the aligned words are compared, and a leak is a stretch where most agree.
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.llm.storage import stored
+from ticketflow.operators.materialize import select_once
 from ticketflow.session import table
 
-#: Positions that each mask reads, among SPAN neighbouring words.
-MASKS = ((0, 1, 2, 5, 7, 9), (0, 2, 3, 4, 8, 9), (0, 1, 4, 6, 7, 9))
-SPAN = 10
+#: Positions that each mask reads. Wherever the replaced words of a leak stand, one of the masks fits between them.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 7, 8), (0, 4, 5, 6, 7))
+#: Neighbouring words that the shortest mask reaches over.
+SPAN = min(mask[-1] for mask in MASKS) + 1
 #: A leak agrees in SHARED of WINDOW aligned words, or in the same share of a shorter item.
 WINDOW, SHARED = 15, 12
 #: Items of fewer words leak only word for word; with one replaced, too many other sentences would match.
@@ -47,7 +49,7 @@ def with_seeds(rows: DataFrame, lengths: list[int]) -> DataFrame:
     """
     left = F.size("words") - F.col("at")
     placed = rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - min([SPAN, *lengths]))))
-    seeds = [F.when(left >= SPAN, F.xxhash64(F.lit(m), *(F.get("words", F.col("at") + i) for i in mask))) for m, mask in enumerate(MASKS)]
+    seeds = [F.when(left > mask[-1], F.xxhash64(F.lit(m), *(F.get("words", F.col("at") + i) for i in mask))) for m, mask in enumerate(MASKS)]
     runs = [F.when(left >= n, F.xxhash64(F.slice("words", F.col("at") + 1, n))) for n in lengths]
     return placed.withColumn("seed", F.explode(F.array(*seeds, *runs)))
 
@@ -98,9 +100,9 @@ def _hits(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
     margin = WINDOW - SPAN
     near_from = F.greatest(F.col("at") - margin, F.lit(0))
     hits = (
-        with_seeds(docs.select("doc_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= min([SPAN, *lengths])), lengths)
+        with_seeds(select_once(docs, F.col("doc_id"), words_of(F.col("text")).alias("words")).where(F.size("words") >= min([SPAN, *lengths])), lengths)
         .join(F.broadcast(known), "seed")  # at most SEEDS_PER_PART numbers
-        .select("doc_id", "seed", "at", near_from.alias("near_from"), F.slice("words", near_from + 1, SPAN + 2 * margin).alias("near"))
+        .select("doc_id", "seed", "at", near_from.alias("near_from"), F.slice("words", near_from + 1, margin + WINDOW).alias("near"))
     )
     window = F.least(F.lit(WINDOW), F.size("item_words"))
     return (
