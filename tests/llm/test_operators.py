@@ -59,6 +59,7 @@ def ascii_lower(text):
 def test_cached_pieces_give_the_tokenizer_s_ids(kind, name):
     tokens = kind(tokenizer_file(name))
     odd = ["  a  b ", "a <|endoftext|> b", "x\n y", "it's 'S 12", "a \x01 b", "é. é. ...", "a .. b...", "Σ ΑΣ", "a ", " ́a"]
+    odd += ["a <|ENDOFTEXT|> b", "x<|EndOfText|>", "a J\u030c b", "E\u0301 e\u0301", "\u212b \u212a \u0130 I\u0307"]
     for text in [*odd, *(t or "" for t in corpus()[:60])]:
         assert tokens.encode(text) == tokens.whole(text), text[:40]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 
 import numpy as np
 
@@ -119,8 +120,12 @@ class WordTokens(_Pieces):
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit token ids of a whole text."""
+        lower = text.lower()
+        # Special tokens are told by their case, and accents join their letter before it is lower-cased.
+        if "<|" in text or not unicodedata.is_normalized("NFC", lower):
+            return self.whole(text)
         if "Σ" not in text:  # the one letter whose lower case depends on its neighbours
-            text = text.lower()
+            text = lower
         found = self.ids_of(text.replace("\n", " ").split(" "))
         return self.whole(text) if None in found else b"".join(found)
 
