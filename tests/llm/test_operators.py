@@ -235,6 +235,8 @@ def test_words_of_a_mixed_text_get_their_own_language():
     assert counts.tolist() == [20, 0, 0]
     assert found.argmax(axis=1).tolist() == [0] * 12 + [1] * 8
     assert field.predict(["", "12 !", say["y"](3)])[0] == ["und", "und", "y"]
+    names, scores = field.predict(["\U00020bb7\U00020bb7", "\U0001d4d0\U0001d4d1", "\U0001f600"])  # rare Chinese, styled letters, a face
+    assert "und" not in names[:2] and min(scores[:2]) > 0 and (names[2], scores[2]) == ("und", 0)
 
 
 def test_empty_tables_and_missing_labels(spark, docs, scratch):

@@ -40,8 +40,8 @@ UNKNOWN = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    """Whether a code point of the basic plane is a letter."""
-    return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x10000)])
+    """Whether a code point is a letter."""
+    return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)])
 
 
 @dataclass
@@ -58,7 +58,7 @@ def read_words(texts: list[str]) -> Words:
     """Find all words (runs of letters) of the texts and hash their features."""
     joined = "  ".join(["", *(t.lower() for t in texts), ""])
     codes = np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")
-    letter = _letters()[np.minimum(codes, 0xFFFF)]
+    letter = _letters()[codes]
     codes = np.where(letter, codes, 32).astype(np.uint32)
     starts = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
     ends = np.flatnonzero(~letter[1:] & letter[:-1]) + 1
