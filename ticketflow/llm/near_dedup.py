@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketflow.llm.components import components
+from ticketflow.llm.shingles import set_column, shingle_sets
 from ticketflow.llm.storage import stored
 from ticketflow.session import table
 
@@ -38,64 +39,8 @@ IN_COMMON = 0.55
 BLOCK_SHINGLES = 200_000
 #: Estimates below this rule a pair out; that is over four standard errors below SIMILAR.
 ESTIMATE = 50
-#: Texts are hashed in slices of about so many bytes.
-SLICE = 1 << 21
-
-_MIX = np.uint64(0xFF51AFD7ED558CCD)
-_STEP = 0x9E3779B97F4A7C15
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(33))) * _MIX
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(32))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]), dtype=np.uint64)
-
-
-def _slice_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
-    data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    # A word's hash is a difference of running sums, moved to position 0.
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(data.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, len(data) - 1))])
-    back = _powers(pow(_STEP, -1, 1 << 64), len(data))
-    words = _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    step = _powers(_STEP, WORDS)
-    runs = np.zeros(max(len(words) - WORDS + 1, 0), np.uint64)
-    for i in range(WORDS):
-        runs += words[i : i + len(runs)] * step[i]
-    runs = _mixed(runs) >> np.uint64(1)
-    bounds = np.searchsorted(starts, np.cumsum([1, *(len(t) + 1 for t in texts)]))
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if b - a >= WORDS:
-            yield np.unique(runs[a : b - WORDS + 1])
-        else:  # the whole short text is one shingle, apart from any of full length
-            short = (words[a:b] * step[: b - a]).sum(dtype=np.uint64, keepdims=True) + np.uint64(b - a)
-            yield (_mixed(short) >> np.uint64(1))[: b - a]
-
-
-def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """The sorted set of 63-bit shingle hashes of every text.
-
-    Words are runs without ASCII white space, with A to Z lower-cased.
-    """
-    part, size = [], 0
-    for text in texts:
-        part.append((text or "").encode("utf-8", "replace").lower())
-        size += len(part[-1])
-        if size >= SLICE:
-            yield from _slice_sets(part)
-            part, size = [], 0
-    yield from _slice_sets(part)
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint64), *arrays]).astype(np.int64))
+#: Sets up to this size have only similar sets that fit a sketch whole.
+WHOLE = SKETCH * SIMILAR // 100
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -103,10 +48,10 @@ def sketches(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), s[:SKETCH]) for s in shingle_sets(batch["text"].to_pylist())]
+            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), s[:SKETCH].copy()) for s in shingle_sets(batch["text"], WORDS)]
             sizes, digests, smallest = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(list(smallest))],
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), set_column(list(smallest))],
                 ["doc_id", "n_shingles", "digest", "sketch"],
             )
 
@@ -120,7 +65,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(list(shingle_sets(part["text"].to_pylist())))], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], set_column(list(shingle_sets(part["text"], WORDS)))], ["node", "shingles"])
 
     return docs.select("doc_id", "text").mapInArrow(read, "node long, shingles array<long>")
 
@@ -130,7 +75,9 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
 
     `nodes` has node, n_shingles and sketch. Similar documents share at least
     IN_COMMON of their sketch values, so they share one of the rarest that are
-    left when that many are set aside.
+    left when that many are set aside. Of a set of up to WHOLE shingles exactly
+    those are set aside that a similar one must hold, so short texts that are only
+    nearly similar do not meet.
     Values that a single node has need no list; `alone` counts them.
     """
     values = nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
@@ -139,7 +86,8 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     listed = values.join(shared, "value").withColumn("rank", F.row_number().over(rarest_first)).withColumn(
         "alone", F.col("held") - F.count("*").over(Window.partitionBy("node"))
     )
-    return listed.where(F.col("rank") + F.col("alone") <= F.col("held") - F.floor(F.col("held") * IN_COMMON) + 1).select("value", "node", "n_shingles", "alone")
+    in_common = F.when(F.col("held") <= WHOLE, F.ceil(F.col("held") * SIMILAR / 100)).otherwise(F.floor(F.col("held") * IN_COMMON))
+    return listed.where(F.col("rank") + F.col("alone") <= F.col("held") - in_common + 1).select("value", "node", "n_shingles", "alone")
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
