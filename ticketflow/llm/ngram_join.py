@@ -105,15 +105,30 @@ def rare_tokens(nodes: DataFrame) -> DataFrame:
     return held.where(needed).select("token", "node", "n", "alone")
 
 
-def grouped(lists: DataFrame, group_tokens: int) -> DataFrame:
-    """The group of every node: node, n, alone, home, part.
+def with_lonely_tokens(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count in `alone` all tokens that no other listed document has; leave out documents with too many of them."""
+    once = sets.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("held"))
+    lonely = stored(once.where("held = 1").groupBy("node").agg(F.count("*").alias("lonely")), "lonely-tokens")
+    lists = lists.join(lonely, "node", "left").select("token", "node", "n", F.coalesce("lonely", F.lit(0)).alias("alone"))
+    return lists.where(F.col("alone") <= most_missing(F.col("n")))
+
+
+def can_hold(n: F.Column, alone: F.Column, fewest: F.Column) -> F.Column:
+    """Whether a group whose members have `fewest` lonely tokens or more can hold one similar to a document with `alone`."""
+    return (n - alone) * 100 >= (n + fewest) * SIMILAR
 
-    Similar documents mostly agree in the lowest of their listed tokens, their
-    home. A large home is dealt into parts.
-    """
-    homes = stored(lists.groupBy("node", "n", "alone").agg(F.min("token").alias("home")), "homes")
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("n") / group_tokens).alias("parts"))
-    return homes.join(parts, "home").select("node", "n", "alone", "home", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+
+def dealt_into_groups(nodes: DataFrame, group_tokens: int) -> DataFrame:
+    """Deal the nodes of every home into parts of bounded size, which are the groups: adds `part`."""
+    parts = nodes.groupBy("home").agg(F.ceil(F.sum("n") / group_tokens).alias("parts"))
+    return nodes.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
+
+
+def token_groups(lists: DataFrame, groups: DataFrame, facts: list[F.Column]) -> DataFrame:
+    """The token-group matrix: the groups where each listed token occurs, with `facts` of each group."""
+    group = ["home", "part"]
+    known = groups.groupBy(*group).agg(F.min("alone").alias("fewest"), *facts)
+    return lists.select("token", "node").join(groups.select("node", *group), "node").select("token", *group).distinct().join(known, group)
 
 
 def open_group(visitors: pa.Table, members: pa.Table) -> pa.Table:
@@ -178,32 +193,36 @@ def visit(visits: DataFrame, placed: DataFrame, sets: DataFrame, group_tokens: i
 
 
 def joined_groups(lists: DataFrame, sets: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Components of similar nodes that meet in `lists`: node, component."""
-    group = ["home", "part"]
-    homes = stored(grouped(lists, group_tokens), "groups")
-    # The token-group matrix: the groups where each listed token occurs.
-    matrix = stored(lists.select("token", "node").join(homes.select("node", *group), "node").select("token", *group).distinct(), "token-groups")
-    placed = homes.select(*group, "node", "n", F.col("node").alias("component"))
+    """Components of similar nodes that meet in `lists` (token, node, n, alone): node, component.
 
+    Similar documents mostly agree in the lowest of their listed tokens, which is
+    their first home. Its members are compared with each other, and one member of
+    every group with the other groups. Then components are the homes.
+    """
+    group, visiting = ["home", "part"], ["home", "part", "node", "n", "component", "inside"]
+    reach = can_hold(F.col("n"), F.col("alone"), F.col("fewest")) & (F.struct(*group) != F.col("own"))
+    homes = lists.groupBy("node", "n", "alone").agg(F.min("token").alias("home"))
+    homes = stored(dealt_into_groups(homes, group_tokens).withColumn("component", F.col("node")), "groups")
     crowds = homes.groupBy(*group).agg(F.count("*").alias("members"), F.min(F.struct("alone", F.xxhash64("node"), "node")).alias("hub"))
     crowds = stored(crowds.select(*group, "members", "hub.node"), "group-hubs")
-    inside = placed.join(crowds.where("members > 1").select(*group), group).select(*group, "node", "n", "component", F.lit(True).alias("inside"))
-    hubs = lists.join(crowds.select("node", F.struct(*group).alias("own")), "node").join(matrix, "token").where(F.struct(*group) != F.col("own"))
-    hubs = hubs.select(*group, "node", "n", F.col("node").alias("component"), F.lit(False).alias("inside")).distinct()
-    links = visit(stored(inside.unionByName(hubs), "first-visits"), placed, sets, group_tokens)
+    inside = homes.join(crowds.where("members > 1").select(*group), group).withColumn("inside", F.lit(True)).select(*visiting)
+    hubs = lists.join(crowds.select("node", F.struct(*group).alias("own")), "node").join(token_groups(lists, homes, []), "token").where(reach)
+    hubs = hubs.withColumn("component", F.col("node")).withColumn("inside", F.lit(False)).select(*visiting).distinct()
+    links = visit(stored(inside.unionByName(hubs), "first-visits"), homes, sets, group_tokens)
     found = components(links)
 
     # What is still apart: the nodes of the smaller component visit the groups of the larger one.
-    placed = homes.join(found, "node", "left").select(*group, "node", "n", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
-    placed = stored(placed.join(sizes, "component"), "placed-nodes")
-    largest = placed.groupBy(*group).agg(F.max(F.struct("size", "component")).alias("largest"))
-    rest = lists.select("token", "node").join(placed.select("node", "n", "size", "component", F.struct(*group).alias("own")), "node")
-    rest = rest.join(matrix.join(largest, group), "token").where((F.struct("size", "component") < F.col("largest")) & (F.struct(*group) != F.col("own")))
-    rest = stored(rest.select(*group, "node", "n", "component", F.lit(False).alias("inside")).distinct(), "last-visits")
+    placed = homes.drop("component", "part").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.join(placed.groupBy("component").agg(F.count("*").alias("size")), "component")
+    placed = placed.withColumn("home", F.when(F.col("size") > 1, F.col("component")).otherwise(F.col("home")))
+    placed = stored(dealt_into_groups(placed, group_tokens), "regrouped")
+    matrix = token_groups(lists, placed, [F.max(F.struct("size", "component")).alias("largest")])
+    rest = lists.select("token", "node").join(placed.select("node", "n", "alone", "size", "component", F.struct(*group).alias("own")), "node")
+    rest = rest.join(matrix, "token").where(reach & (F.struct("size", "component") < F.col("largest")))
+    rest = stored(rest.withColumn("inside", F.lit(False)).select(*visiting).distinct(), "last-visits")
     if rest.isEmpty():
         return found
-    more = visit(rest, placed.select(*group, "node", "component"), sets, group_tokens)
+    more = visit(rest, placed, sets, group_tokens)
     return found if more.isEmpty() else components(links.unionByName(more))
 
 
@@ -220,6 +239,7 @@ def join_documents(docs: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFra
     lists = stored(rare_tokens(nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "low")), "token-lists")
     meeting = lists.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(full_sets(docs.select("doc_id", "text").join(meeting, "doc_id", "left_semi")), "full-token-sets")
+    lists = stored(with_lonely_tokens(lists, sets), "near-token-lists")
     found = joined_groups(lists, sets, group_tokens)
     placed = stored(classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component")), "class-components")
     return read.select("doc_id", "n_shingles", "digest").join(placed, "digest", "left").select(
