@@ -152,21 +152,22 @@ def partials_df(spark, schema, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_compactions(spark):
-    state = partials_df(spark, s.STATE_TABLE, [(2015, "ME", 10)] * 3 + [(2015, "LA", 10)] * 4)
-    assert as_set(compact(state, "state")) == [(2015, "LA", 40), (2015, "ME", 30)]
-    squads = partials_df(
-        spark, s.PRECINCT_SQUAD_TABLE,
-        [(0, "0", 10)] * 3 + [(0, "J", 10), (2, "0000", 10), (2, "00", 10)],
-    )
-    assert as_set(compact(squads, "precinct_squad")) == [
-        (0, "0", 30), (0, "J", 10), (2, "00", 10), (2, "0000", 10),
-    ]
-    months = partials_df(spark, s.MONTH_TABLE, [(2015, "May", 10), (2015, "MAY", 10)] * 2)
-    merged = compact(months, "month")
-    assert dict(merged.dtypes)["count"] == "int"
-    assert as_set(merged) == [(2015, "MAY", 20), (2015, "May", 20)]
-    assert as_set(compact(merged, "month")) == as_set(merged)
+@pytest.mark.parametrize("name", list(SUMMARIES))
+def test_compactions_sum_counts_per_exact_key(spark, name):
+    """Random partial rows against sums made in Python; keys differ in case, spaces and leading zeros only."""
+    rnd, schema = random.Random(name), SUMMARIES[name].schema
+    texts = ["x", "X", "x ", "07", "7", ""]
+    rows = []
+    for _ in range(rnd.randint(150, 250)):
+        key = [rnd.choice(texts) if f.dataType.simpleString() == "string" else rnd.randint(0, 2) for f in schema.fields[:-1]]
+        rows.append((*key, rnd.randint(1, 9)))
+    sums = Counter()
+    for *key, count in rows:
+        sums[tuple(key)] += count
+    merged = compact(partials_df(spark, schema, rows).repartition(3), name)
+    assert merged.dtypes == partials_df(spark, schema, []).dtypes
+    assert as_set(merged) == sorted((*key, total) for key, total in sums.items())
+    assert as_set(compact(merged, name)) == as_set(merged)
 
 
 def test_month_total_beyond_int_range_fails(spark):

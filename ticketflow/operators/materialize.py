@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_once(df: DataFrame, *columns: Column) -> DataFrame:
+def select_once(df: DataFrame, *columns: Column | str) -> DataFrame:
     """Select `columns`, each computed once per row even under later filters.
 
     Catalyst moves a filter below the projection that computes the columns it

@@ -19,6 +19,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 from ticketflow import schemas as s
 from ticketflow.operators.materialize import select_once
 
+def encoded_columns() -> dict[str, Column]:
+    """Key and value of the message of a ticket."""
+    ticket = F.struct(*[F.col(f.name) for f in s.TICKET.fields])
+    return {"key": F.col("plateID"), "value": F.to_json(ticket, {"ignoreNullFields": "true"})}
+
+
 def encode_messages(tickets: DataFrame) -> DataFrame:
     """Encode tickets as messages: key is the plate id, value the JSON ticket.
 
@@ -26,13 +32,7 @@ def encode_messages(tickets: DataFrame) -> DataFrame:
     leaves are JSON numbers. The five required records always appear, as {}
     when all their leaves are NULL. Text stays UTF-8.
     """
-    return tickets.select(
-        F.col("plateID").alias("key"),
-        F.to_json(
-            F.struct(*[F.col(f.name) for f in s.TICKET.fields]),
-            {"ignoreNullFields": "true"},
-        ).alias("value"),
-    )
+    return tickets.select(*[column.alias(name) for name, column in encoded_columns().items()])
 
 
 def _shape_of(schema: StructType) -> str:
@@ -65,11 +65,12 @@ def _whole(leaf: Column, dtype) -> Column:
 
     Of a number with more than 28 digits before the point nothing but 0 is left.
     """
-    half = Decimal(2 ** (31 if isinstance(dtype, IntegerType) else 63))
-    left = F.try_variant_get(leaf, "$", "decimal(38,9)") % F.lit(2 * half)
-    left = F.when(left < 0, F.ceil(left)).otherwise(F.floor(left))
-    left = F.when(left >= half, left - 2 * half).when(left < -half, left + 2 * half).otherwise(left)
-    return F.when(_numeric(_kind(leaf)), F.coalesce(left, F.lit(0)).cast(dtype))
+    half = F.lit(Decimal(2 ** (31 if isinstance(dtype, IntegerType) else 63)))
+    number = F.try_variant_get(leaf, "$", "decimal(38,9)")
+    whole = (number - number % 1).cast("decimal(29,0)")
+    wrapped = F.pmod(whole + half, half * 2) - half
+    # Only for admitted tickets, whose integer members are numbers or absent.
+    return F.when(_kind(leaf) != "VOID", F.coalesce(wrapped, F.lit(0)).cast(dtype))
 
 
 def _leaf(leaf: Column, dtype, optional: bool) -> Column:
@@ -228,6 +229,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.select(decode_payload(F.col("value")).alias("t")).select("t.*")
 
 
+def tagged_tickets(messages: DataFrame) -> DataFrame:
+    """Every message with `valid` and its place in the log, and the ticket of the valid ones.
+
+    Adds topic, partition and offset, as far as they are there, and for messages
+    that do not validate the raw `value` to the ticket's columns, which are NULL
+    for them. So one pass can
+    count the tickets and set the other messages aside.
+    """
+    place = [c for c in ("topic", "partition", "offset") if c in messages.columns]
+    valid = F.col("valid")
+    checked = select_once(parsed_messages(messages), *place, "value", "shape", "payload", _valid_column().alias("valid"))
+    tickets = checked.select(*place, "value", "valid", "shape", F.when(valid, _as_ticket(F.col("payload"))).alias("t"))
+    leaves = [F.when(valid, leaf).alias(f.name) for leaf, f in zip(_ticket_leaves(), s.TICKET.fields)]
+    return tickets.select(*place, F.when(~valid, F.col("value")).alias("value"), "valid", *leaves)
+
+
 def admitted_tickets(messages: DataFrame) -> DataFrame:
     """Tickets decoded from the messages whose payloads validate; repeats kept."""
     return (

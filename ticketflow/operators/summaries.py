@@ -143,6 +143,19 @@ def summarize(tickets: DataFrame, name: str) -> DataFrame:
     )
 
 
+def summary_rows(names: list[str], more: list[Column]) -> list[Column]:
+    """For each summary the row that a ticket gives it, or NULL: summary, keys and the columns `more`."""
+    rows = []
+    for name in names:
+        spec = SUMMARIES[name]
+        keys = spec.keys()
+        fields = [F.lit(name).alias("summary")] + [
+            (keys[k] if k in keys else F.lit(None)).cast(t).alias(k) for k, t in s.SUMMARY_KEYS
+        ]
+        rows.append(F.when(spec.keep(), F.struct(*fields, *more)))
+    return rows
+
+
 def all_summaries(tickets: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Several summaries in one pass over the tickets, as one table.
 
@@ -152,27 +165,41 @@ def all_summaries(tickets: DataFrame, names: list[str] | None = None) -> DataFra
     each partition first, so the shuffle carries one row per key per partition
     and the tickets are read once, not eight times. Counts are BIGINT.
     """
-    names = list(names or SUMMARIES)
-    key_types = dict(s.SUMMARY_KEYS)
-    rows = []
-    for name in names:
-        spec = SUMMARIES[name]
-        keys = spec.keys()
-        fields = [F.lit(name).alias("summary")] + [
-            (keys[k] if k in keys else F.lit(None)).cast(t).alias(k)
-            for k, t in key_types.items()
-        ]
-        rows.append(F.when(spec.keep(), F.struct(*fields)))
+    rows = summary_rows(list(names or SUMMARIES), [])
     # A summary that does not keep the ticket gives a row of NULLs. Dropping it
     # afterwards keeps the whole step inside generated code.
     return (
         tickets.select(F.inline(F.array(*rows)))
         .where(F.col("summary").isNotNull())
-        .groupBy("summary", *key_types)
+        .groupBy("summary", *dict(s.SUMMARY_KEYS))
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
 
+def accounted_summaries(tagged: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """The summaries of `tagged_tickets`, and what became of every message, in one pass.
+
+    Beside the rows of `all_summaries` there is one row per topic partition with
+    the number of its counted messages, and one per message that does not
+    validate, with its raw value. `last_offset` is the highest offset of these.
+    """
+    origin = dict(s.MESSAGE_KEYS)
+    nothing = [F.lit(None).cast(t).alias(k) for k, t in s.SUMMARY_KEYS]
+    aside = ~F.col("valid")
+    account = F.struct(
+        F.when(aside, s.QUARANTINED).otherwise(s.COUNTED).alias("summary"), *nothing, "topic", "partition",
+        F.when(aside, F.col("offset")).alias("offset"), "value", F.col("offset").alias("read"),
+    )
+    no_message = [F.lit(None).cast(t).alias(k) for k, t in [*origin.items(), ("read", "bigint")]]
+    rows = summary_rows(list(names or SUMMARIES), no_message)
+    return (
+        tagged.select(F.inline(F.array(*rows, account)))
+        .where(F.col("summary").isNotNull())
+        .groupBy("summary", *dict(s.SUMMARY_KEYS), *origin)
+        .agg(F.count(F.lit(1)).alias("count"), F.max("read").alias("last_offset"))
+    )
+
+
 def split_summary(summaries: DataFrame, name: str) -> DataFrame:
     """One summary's rows from an `all_summaries` table, in its own schema."""
     spec = SUMMARIES[name]

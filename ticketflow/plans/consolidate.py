@@ -36,7 +36,10 @@ def consolidate_partials(spark: SparkSession, base: str, keep: int = KEEP) -> bo
     batches = streamed.select("summary", "batch_id").distinct().withColumn("age", F.row_number().over(latest_first))
     # One row per summary comes to the driver.
     upto = {r.summary: r.batch_id for r in batches.where(F.col("age") == keep + 1).collect()}
-    if upto == last_merge(spark, base)[1]:
+    # A batch that was merged stays merged, also where more batches are kept than before.
+    before = last_merge(spark, base)[1]
+    upto = before | {summary: last for summary, last in upto.items() if last > before.get(summary, -1)}
+    if upto == before:
         return False
     marks = F.create_map(*[F.lit(x) for pair in upto.items() for x in pair])
     old = streamed.withColumn("mark", F.try_element_at(marks, F.col("summary")).cast("bigint"))

@@ -165,6 +165,12 @@ SUMMARY_KEYS = (
 )
 SUMMARIES = _struct(("summary", S), *SUMMARY_KEYS, ("count", L))
 
+# What a micro-batch of messages stores beside its summaries: how many messages of
+# each topic partition were counted, and every message that was set aside.
+COUNTED, QUARANTINED = "counted", "quarantined"
+MESSAGE_KEYS = (("topic", S), ("partition", I), ("offset", L), ("value", BinaryType()))
+ACCOUNTS = _struct(*MESSAGE_KEYS, ("count", L), ("last_offset", L))
+
 # Every compacted output table in one table, keyed by `output_table`.
 OUTPUT_KEYS = (
     ("year", I), ("month", S), ("hour", I), ("minute", I), ("state", S), ("location", S),

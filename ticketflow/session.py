@@ -71,6 +71,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def modified_at(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """When the files and folders that a glob pattern names were changed last, in milliseconds."""
+    fs, hpath = _hadoop_path(spark, pattern)
+    return {str(found.getPath()): found.getModificationTime() for found in fs.globStatus(hpath) or []}
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file in any Hadoop file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.create(hpath).close()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the files and folders that a glob pattern names, in any Hadoop file system."""
     fs, hpath = _hadoop_path(spark, pattern)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketflow.schemas import SUMMARIES
+from ticketflow.schemas import ACCOUNTS, COUNTED, QUARANTINED, SUMMARIES
 from ticketflow.session import matching_paths
 
 # Read errors that mean "there is no table here yet".
@@ -89,6 +89,34 @@ def append_summaries_batch(summaries: DataFrame, base: str, batch_id: int) -> No
     summaries.write.mode("overwrite").partitionBy("summary").parquet(folder)
 
 
+def _read_accounts(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    rows = f"{partials_path(base)}/batch_id=*/summary={kind}"
+    if not matching_paths(spark, rows):
+        return spark.createDataFrame([], ACCOUNTS)
+    return spark.read.schema(ACCOUNTS).parquet(rows)
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that a stream under `base` set aside: topic, partition, offset, value, and how often each was read."""
+    return _read_accounts(spark, base, QUARANTINED).select("topic", "partition", "offset", "value", "count")
+
+
+def message_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """What became of the messages read under `base`, per topic partition.
+
+    Returns topic, partition, messages, counted, quarantined and last_offset.
+    Batches whose folders were archived are no longer accounted for.
+    """
+    counted = _read_accounts(spark, base, COUNTED).withColumn("valid", F.lit(True))
+    rows = counted.unionByName(_read_accounts(spark, base, QUARANTINED).withColumn("valid", F.lit(False)))
+    return rows.groupBy("topic", "partition").agg(
+        F.sum("count").alias("messages"),
+        F.sum(F.when(F.col("valid"), F.col("count")).otherwise(0)).alias("counted"),
+        F.sum(F.when(F.col("valid"), 0).otherwise(F.col("count"))).alias("quarantined"),
+        F.max("last_offset").alias("last_offset"),
+    )
+
+
 def _merges(spark: SparkSession, base: str, inside: str = "") -> list[re.Match]:
     paths = matching_paths(spark, f"{base}/merged/generation=*{inside}")
     return [re.search(r"/generation=(\d+)(?:/batch_id=(\d+)/summary=(\w+))?", path) for path in paths]
@@ -106,12 +134,18 @@ def last_merge(spark: SparkSession, base: str) -> tuple[int, dict[str, int]]:
     return number, {m[3]: int(m[2]) for m in found if int(m[1]) == number}
 
 
+def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
+    """Every summary's rows of all batches whose folders are there, merged ones too; None when absent."""
+    rows = read_partials(spark, partials_path(base), SUMMARIES)
+    return rows if rows is None else rows.where(~F.col("summary").isin(COUNTED, QUARANTINED))
+
+
 def read_summaries_partials(spark: SparkSession, base: str) -> DataFrame | None:
     """Every summary's partial rows under `base`, with `batch_id`; None when absent.
 
     Batches that `consolidate_partials` merged are read from the merge alone.
     """
-    rows = read_partials(spark, partials_path(base), SUMMARIES)
+    rows = read_batches(spark, base)
     number, upto = last_merge(spark, base)
     if not number:
         return rows

@@ -1,9 +1,10 @@
 """Streaming summaries: ticket messages to per-micro-batch partial tables.
 
-One streaming query reads the message log once, keeps the payloads that fit
-the ticket schema and, inside `foreachBatch`, counts all requested summaries
-in a single aggregation over the micro-batch, and stores every summary's rows
-under the micro-batch id with one write (see `sources.tables`). The summaries are
+One streaming query reads the message log once. Inside `foreachBatch` it checks
+every payload against the ticket schema and, in a single aggregation over the
+micro-batch, counts all requested summaries and sets the other messages aside.
+Everything is stored under the micro-batch id with one write (see
+`sources.tables`), so counts and quarantine are replayed together. The summaries are
 stateless per batch (no watermark, no window, no cross-batch state), so late
 tickets are never dropped: compaction later sums the partials.
 
@@ -21,8 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketflow.operators.messages import admitted_tickets
-from ticketflow.operators.summaries import SUMMARIES, all_summaries
+from ticketflow.operators.messages import tagged_tickets
+from ticketflow.operators.summaries import accounted_summaries, all_summaries
 from ticketflow.session import path_exists
 from ticketflow.sources.tables import append_summaries_batch, partials_path
 
@@ -38,6 +39,24 @@ def write_summary_batch(
     append_summaries_batch(all_summaries(tickets, names), base, batch_id)
 
 
+def write_message_batch(
+    messages: DataFrame,
+    batch_id: int,
+    base: str,
+    names: list[str] | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append one micro-batch of messages: its summaries, and what became of every message.
+
+    `transform` may rewrite the tickets; it must keep the number of rows and the
+    columns it does not know.
+    """
+    tagged = tagged_tickets(messages)
+    if transform is not None:
+        tagged = transform(tagged)
+    append_summaries_batch(accounted_summaries(tagged, names), base, batch_id)
+
+
 def start_ticket_summary_stream(
     spark: SparkSession,
     tickets: DataFrame,
@@ -59,7 +78,13 @@ def start_ticket_summary_stream(
     overwrite older partials, so starting without one over existing partial
     tables is refused.
     """
-    names = list(names or SUMMARIES)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_summary_batch(batch, batch_id, base, names)
+
+    return _start(spark, tickets, write_batch, base, checkpoint, trigger, query_name)
+
+
+def _start(spark, rows, write_batch, base, checkpoint, trigger, query_name) -> StreamingQuery:
     checkpoint = checkpoint or f"{base}/_checkpoints/summaries"
     if not path_exists(spark, checkpoint) and path_exists(spark, partials_path(base)):
         raise RuntimeError(
@@ -67,11 +92,8 @@ def start_ticket_summary_stream(
             "batch ids would restart and overwrite them"
         )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_summary_batch(batch, batch_id, base, names)
-
     writer = (
-        tickets.writeStream.foreachBatch(write_batch)
+        rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
@@ -94,18 +116,18 @@ def start_summary_stream(
     """Start the streaming summaries over a message stream.
 
     `messages` is a streaming DataFrame of broker records (see
-    `read_message_stream`). Invalid payloads are skipped; each valid one
-    counts as the ticket it decodes to, repeats included. `transform` may
-    rewrite the tickets before counting; the other arguments are those of
+    `read_message_stream`). Each valid one counts as the ticket it decodes to,
+    repeats included; the others are set aside (`sources.tables.read_quarantine`).
+    `transform` may rewrite the tickets before counting, as in
+    `write_message_batch`; the other arguments are those of
     `start_ticket_summary_stream`.
     """
-    tickets = admitted_tickets(messages)
-    if transform is not None:
-        tickets = transform(tickets)
-    return start_ticket_summary_stream(
-        spark, tickets, base, names=names, checkpoint=checkpoint, trigger=trigger,
-        query_name=query_name,
-    )
+    # The stream carries raw messages. Each batch is planned on its own, so it
+    # parses and decodes only the members that its summaries need.
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_message_batch(batch, batch_id, base, names, transform)
+
+    return _start(spark, messages, write_batch, base, checkpoint, trigger, query_name)
 
 
 def drain(query: StreamingQuery) -> None:
