@@ -27,6 +27,8 @@ CASES = {
     "precinct_squad_summary": (jobs.precinct_squad_summary, sql.PRECINCT_SQUAD_SUMMARY_SQL),
     "make_summary": (jobs.make_summary, sql.MAKE_SUMMARY_SQL),
     "color_summary": (jobs.color_summary, sql.COLOR_SUMMARY_SQL),
+    "audit_ticket_exports": (jobs.audit_ticket_exports, sql.AUDIT_TICKET_EXPORTS_SQL),
+    "build_star_schema": (jobs.build_star_schema, sql.BUILD_STAR_SCHEMA_SQL),
     "location_profiles": (jobs.location_profiles, sql.LOCATION_PROFILES_SQL),
     "compact_states": (jobs.compact_states, sql.COMPACT_STATES_SQL),
     "compact_months": (jobs.compact_months, sql.COMPACT_MONTHS_SQL),

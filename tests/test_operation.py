@@ -91,5 +91,5 @@ def test_rejected_lines_of_files(spark, scratch, split):
         rows = rejected_file_lines(spark, f"{scratch}/a.csv").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert sorted(r.line for r in rows) == sorted(bad)
+    assert sorted((r.line_no, r.line) for r in rows) == list(enumerate(bad, 4))
     assert {r.source_file.rsplit("/", 1)[1] for r in rows} == {"a.csv"}

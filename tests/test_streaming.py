@@ -139,3 +139,14 @@ def test_export_folder_stream_equals_batch(spark, data_dir, scratch):
 
     batch = all_summaries(parse_tickets(read_export_files(spark, landing)))
     assert rows(compact_all(read_summaries_partials(spark, base))) == rows(batch)
+
+
+def test_message_batches_run_as_generated_code(spark, data_dir, scratch):
+    """Without the fallback, a plan whose code does not compile fails."""
+    messages = read_message_stream(spark, path=str(data_dir / "sf0.001" / "ticket_messages.parquet"))
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        drain(start_summary_stream(spark, messages, scratch, trigger={"availableNow": True}))
+        admitted_tickets(spark.read.parquet(str(data_dir / "sf0.001" / "ticket_messages.parquet"))).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")

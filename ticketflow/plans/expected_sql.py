@@ -116,6 +116,45 @@ FROM ({TICKETS_SQL})
 """
 
 
+def _audit() -> str:
+    """Every typed field of every accepted line, then counts per file and field."""
+    readers = {p: _int(f"f[{p + 1}]") for p in (5, 9, 10, 11, 14, 15, 16, 27, 35, 37)}
+    readers |= {4: _ISSUE_DATE, 19: _HOUR}
+    lines = f"SELECT source_file, {_SPLIT} AS f FROM ({BODY_LINES_SQL}) WHERE {_ACCEPTED}"
+    values = " UNION ALL ".join(
+        f"""SELECT source_file, {p} AS position, coalesce({_present(f"f[{p + 1}]")}, false) AS filled,
+            CASE WHEN {_present(f"f[{p + 1}]")} AND {read} IS NULL THEN f[{p + 1}] END AS lost FROM ({lines})"""
+        for p, read in sorted(readers.items())
+    )
+    return f"""
+    WITH v AS ({values}),
+    counts AS (SELECT source_file, position, lost, count(*) AS n FROM v WHERE lost IS NOT NULL GROUP BY ALL),
+    texts AS (SELECT *, row_number() OVER (PARTITION BY source_file, position ORDER BY n DESC, encode(lost)) AS place FROM counts)
+    SELECT source_file, position, a.lines, a.filled, a.unreadable, t.lost AS main_text, coalesce(t.n, 0) AS main_lines
+    FROM (SELECT source_file, position, count(*) AS lines, count_if(filled) AS filled, count(lost) AS unreadable FROM v GROUP BY ALL) a
+    LEFT JOIN (SELECT * FROM texts WHERE place = 1) t USING (source_file, position)
+    """
+
+
+AUDIT_TICKET_EXPORTS_SQL = _audit()
+
+_STAR_COLUMNS = {
+    "year": "INTEGER", "month": "INTEGER", "hour": "INTEGER", "minute": "INTEGER", "location": "VARCHAR", "reason": "VARCHAR",
+    "precinct": "INTEGER", "squad": "VARCHAR", "state": "VARCHAR", "car_make": "VARCHAR", "car_color": "VARCHAR",
+}
+_STAR = {
+    "date": {"year": "year", "month": "month"}, "time": {"hour": "hour", "minute": "minutes"}, "location": {"location": "location"},
+    "reason": {"reason": "description"}, "squad": {"precinct": "issuer_precinct", "squad": "squad"},
+    "vehicle": {"state": "state", "car_make": "make", "car_color": _color("color")},
+}
+BUILD_STAR_SCHEMA_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, "
+    + ", ".join(f"CAST({values.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in _STAR_COLUMNS.items())
+    + f", count(*) AS tickets FROM ({TICKETS_SQL}) GROUP BY ALL"
+    for name, values in _STAR.items()
+)
+
+
 def _summaries_over(tickets: str) -> dict[str, str]:
     """The eight summaries over a flat ticket relation, as SELECTs."""
     t = f"({tickets})"

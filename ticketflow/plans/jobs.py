@@ -21,6 +21,7 @@ from ticketflow import schemas as s
 from ticketflow.operators import messages as msg
 from ticketflow.operators import parse
 from ticketflow.operators import reports as rep
+from ticketflow.operators.audit import audit_fields
 from ticketflow.operators.profiles import location_profiles as profile_locations
 from ticketflow.operators.summaries import SUMMARIES, compact, compact_all, summarize
 from ticketflow.operators.summaries import rollup_reasons as rollup
@@ -29,6 +30,7 @@ from ticketflow.plans.refresh import refresh_all as refresh_outputs
 from ticketflow.plans.refresh import refresh_table as refresh_one
 from ticketflow.plans.pipelines import admit_messages, backfill_lines, backfill_messages, ingest_lines
 from ticketflow.plans.report_set import report_set as stored_report_set
+from ticketflow.plans.star import load_tickets, member_counts
 from ticketflow.session import keep_last_members, table, work_folder
 from ticketflow.sources.lines import export_lines
 from ticketflow.sources.messages import (
@@ -126,6 +128,18 @@ def location_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profile_locations(_tickets(spark, folder))
 
 
+def audit_ticket_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """What each typed field of every export file loses because it cannot be read."""
+    return audit_fields(_lines(spark, folder))
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all tickets as facts with six dimension tables, and count the facts of every member."""
+    base = work_folder(spark, "star")
+    load_tickets(_tickets(spark, folder), base, 1)
+    return member_counts(spark, base)
+
+
 def monthly_counts_from_files(spark: SparkSession, folder: str, year: int = 2015) -> DataFrame:
     """Tickets per month of one year straight from the export lines, in calendar order."""
     months = summarize(_tickets(spark, folder), "month")
