@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,22 @@ def test_shards_are_even_gapless_and_whole(spark, docs):
     assert all(sorted(v) == list(range(len(v))) for v in slots.values())
 
 
+@pytest.mark.parametrize("old,new", [(3, 2), (2, 3), (4, 4)])
+def test_a_stored_folder_is_resharded_in_place(spark, scratch, old, new):
+    """No row is lost or doubled, and shards that keep their rows keep their files."""
+    rows = spark.createDataFrame([(i, f"text {i}", i % old) for i in range(30)], "doc_id long, text string, old_shard int")
+    folder, stay = f"{scratch}/shards", rows.select("*", F.col("old_shard").alias("shard"), F.lit(0).cast("long").alias("slot"))
+    resharding.write_shards(stay, folder)
+    files = {p: p.stat().st_mtime_ns for p in Path(folder).rglob("part-*.parquet")}
+    assigned = resharding.reshard(rows, new) if old != new else stay.withColumn("shard", F.when(F.col("doc_id") == 0, 3).otherwise(F.col("shard")))
+    changed = resharding.changed_shards(assigned)
+    after = resharding.write_shards(assigned, folder, changed).collect()
+    assert sorted(r.doc_id for r in after) == list(range(30)) and len({r.shard for r in after}) == new
+    kept = {p for p, at in files.items() if p.exists() and p.stat().st_mtime_ns == at}
+    assert {int(p.parent.name.split("=")[1]) for p in kept} == set(range(old)) - set(changed)
+    assert old != new or changed == [0, 3]
+
+
 def test_flow_is_as_cheap_as_the_best_of_all_plans():
     rnd = np.random.default_rng(1)
     for _ in range(5):
@@ -137,6 +154,13 @@ def test_repeated_rows_leave_one(spark, docs):
     assert kept.count() == len({ascii_lower(t) for t in texts_of(docs).values()})
 
 
+def test_an_id_with_several_texts_is_several_documents(spark):
+    rows = [(1, "A"), (1, "a"), (5, "one"), (5, "two"), (9, "two"), (None, None), (None, ""), (None, "x")]
+    kept = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(((r.doc_id or 0, (r.text or "").lower()) for r in kept.collect()))
+    assert got == [(0, ""), (0, "x"), (1, "a"), (5, "one"), (9, "two")]
+
+
 @pytest.mark.parametrize("batches,per_task", [(1, 100_000), (4, 100_000), (2, 1)])
 def test_repeats_match_a_search_for_every_string(docs, batches, per_task, monkeypatch):
     monkeypatch.setattr(repeats.repeated_at_edges, "__defaults__", (per_task,))
@@ -222,10 +246,49 @@ def test_classifiers_on_held_out_labels(spark, data_dir):
     bad = toxicity.toxicity_scores(docs, labels).join(labels, "doc_id").where("held_out")
     assert bad.where("predicted = toxic").count() >= 0.85 * bad.count() > 0
     assert bad.where("predicted = 1 AND toxic = 0").count() <= 0.02 * bad.count()
+    assert bad.where("predicted = 1 AND toxic = 1").count() >= 0.6 * bad.where("toxic = 1").count() > 0
     named = language.language_labels(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
     assert named.where("lang_pred = lang").count() >= 0.97 * named.count() > 0
 
 
+def test_long_texts_are_read_in_parts(monkeypatch):
+    rnd = random.Random(4)
+    texts = [prose(rnd, 400), "", "a\nB", prose(rnd, 3), "x" * 500]
+    wanted = np.random.default_rng(1).random(1 << toxicity.TABLE_BITS) < 0.5
+    whole = toxicity.found_slots(texts, wanted)
+    train = [("ka lo mi ter " * 9, "x"), ("on vash qu ing " * 9, "y")] * 5
+    field = language.train_field(*map(list, zip(*train)))
+    names = field.predict(texts)[0]
+    for module in (toxicity, language):
+        monkeypatch.setattr(module, "SLICE", 90)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, toxicity.found_slots(texts, wanted), strict=True))
+    assert field.predict(texts)[0] == names and names[1] == "und"
+
+
+def test_second_delivery_reuses_counts(spark, scratch):
+    spaces = "\u2003a\u3000b\u00a0c\u200bd\u0085"  # a zero-width space is no white space
+    first = [(1, "a b"), (2, None), (3, " \t"), (3, "a b")]
+    second = [(1, "a  b"), (7, "a b"), (8, None), (9, ""), (10, spaces), (11, spaces), (12, " \t")]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.from_cache for r in token_counts.count_words(frame(first), f"{scratch}/cache").collect()} == {False}
+    for again in (False, True):
+        got = {r.doc_id: (r.tokens, r.from_cache) for r in token_counts.count_words(frame(second), f"{scratch}/cache").collect()}
+        assert got == {1: (2, again), 7: (2, True), 8: (None, False), 9: (0, again), 10: (3, again), 11: (3, again), 12: (0, True)}
+
+
+def test_the_pipeline_keeps_one_clean_document_of_each_kind(spark):
+    """Made-up documents go through the filtering stages that need no labels."""
+    rnd = random.Random(9)
+    texts = {i: prose(rnd, 60) for i in range(1, 9)}
+    leak = prose(rnd, 30)
+    rows = [*texts.items(), (20, texts[1].encode().upper().decode()), (21, texts[2] + " more"), (22, f"{prose(rnd, 20)} {leak}"), (23, "yes we can"), (3, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, leak), (2, "yes")], "item_id long, text string")
+    kept = decontamination.without_leaks(near_dedup.without_near_copies(exact_dedup.without_copies(docs)), benchmark)
+    ids = [r.doc_id for r in kept.collect()]
+    assert sorted(ids) == [2, 3, 4, 5, 6, 7, 8, 20, 23]
+
+
 def test_words_of_a_mixed_text_get_their_own_language():
     rnd = random.Random(2)
     say = {"x": lambda n: " ".join("ka" + rnd.choice("lmn") + "o" for _ in range(n)), "y": lambda n: " ".join(rnd.choice("prt") + "ish" for _ in range(n))}

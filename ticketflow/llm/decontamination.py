@@ -31,6 +31,8 @@ SHORT = 10
 UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]\p{M}*"
 #: Seeds broadcast at once; a larger benchmark is matched in several parts.
 SEEDS_PER_PART = 1_000_000
+#: Words of an item for which documents are dropped, at least.
+LEAST_WORDS = 8
 
 
 def words_of(text: F.Column) -> F.Column:
@@ -114,8 +116,12 @@ def _hits(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that leak an item; all columns and other rows stay."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Drop the documents that leak an item; all columns and other rows stay.
+
+    Items of fewer than `least_words` words say too little to drop a document for.
+    """
+    benchmark = benchmark.where(F.size(F.array_remove(words_of(F.col("text")), "")) >= least_words)
     leaking = stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct(), "leaking")
     return docs.join(leaking, F.col("doc_id") == F.col("leaking_id"), "left_anti")
 

@@ -125,13 +125,15 @@ def document_exact_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """Drop all but one document of every group of equal texts; all columns stay.
 
-    Rows that repeat a doc_id with the same text count as copies of each other.
+    Rows are told apart by doc_id and text, so an id that repeats with another text
+    is another document. Rows that repeat a doc_id with the same text count as
+    copies of each other.
     """
     groups = exact_groups(docs)
-    dropped = groups.where(~F.col("kept"))
-    once = groups.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    repeated = dropped.join(once, (F.col("doc_id") == F.col("kept_id")) & (F.col("text_sha256") == F.col("kept_text")), "left_semi")
-    if not repeated.isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    ids = groups.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select(*docs.columns)
+    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_text"))
+    again = groups.where("NOT kept AND doc_id <=> keep_id")
+    marked = docs.withColumn("kept_text", F.unhex(F.sha2(normalised(F.col("text")), 256)))
+    if not again.isEmpty():
+        marked = marked.dropDuplicates(["doc_id", "kept_text"])
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (marked["kept_text"] == kept["kept_text"])
+    return marked.join(kept, same, "left_semi").select(*docs.columns)

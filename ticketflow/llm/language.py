@@ -28,6 +28,8 @@ from ticketflow.session import table
 
 #: Documents per language that the model is trained on, at most.
 SAMPLE_PER_LANGUAGE = 150
+#: Characters of a text that is learned from, at most.
+LONGEST_SAMPLE = 200_000
 #: Lengths of n-grams; the space before and after a word counts, which marks its affixes.
 LENGTHS = (2, 3, 4)
 TABLE_BITS = 16
@@ -111,6 +113,17 @@ def marginals(evidence: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
     return joint / joint.sum(axis=1, keepdims=True)
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A text in parts of bounded size, cut at spaces where there are any."""
+    at = 0
+    while len(text) - at > SLICE:
+        cut = text.rfind(" ", at, at + SLICE)
+        cut = cut if cut > at else at + SLICE
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
 @dataclass
 class LanguageField:
     """A fitted random field; its tables have a fixed size per language."""
@@ -135,20 +148,26 @@ class LanguageField:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The main language of each text and the share of its words that speak for it."""
-        names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        order = sorted(range(len(texts)), key=lambda i: len(texts[i]))  # texts of like length together
-        while order:
+        parts = [(i, part) for i, text in enumerate(texts) for part in _parts(text)]
+        parts.sort(key=lambda p: len(p[1]))  # texts of like length together
+        words, shares = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.languages)))
+        while parts:
             chosen, size = [], 0
-            while order and (not chosen or size + len(texts[order[-1]]) < SLICE):
-                size += len(texts[order[-1]])
-                chosen.append(order.pop())
-            counts, found = self.label_words([texts[i] for i in chosen])
+            while parts and (not chosen or size + len(parts[-1][1]) < SLICE):
+                size += len(parts[-1][1])
+                chosen.append(parts.pop())
+            counts, found = self.label_words([part for _, part in chosen])
             spoken = np.flatnonzero(counts)
             if len(spoken):
-                chosen = np.array(chosen)[spoken]
-                shares = np.add.reduceat(found, (np.cumsum(counts) - counts)[spoken], axis=0) / counts[spoken, None]
-                names[chosen] = np.array(self.languages, object)[shares.argmax(axis=1)]
-                scores[chosen] = shares.max(axis=1)
+                owner = np.array([i for i, _ in chosen])[spoken]
+                np.add.at(words, owner, counts[spoken])
+                np.add.at(shares, owner, np.add.reduceat(found, (np.cumsum(counts) - counts)[spoken], axis=0))
+        names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+        spoken = np.flatnonzero(words)
+        if len(spoken):
+            shares = shares[spoken] / words[spoken, None]
+            names[spoken] = np.array(self.languages, object)[shares.argmax(axis=1)]
+            scores[spoken] = shares.max(axis=1)
         return names.tolist(), np.clip(scores, 0, 1)
 
 
@@ -199,7 +218,11 @@ def train_field(texts: list[str], labels: list[str], rounds: int = 40) -> Langua
 
 
 def fit_languages(docs: DataFrame, labels: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageField | None:
-    """Train on a bounded sample of labelled texts (`labels`: doc_id, label); None without any word."""
+    """Train on a bounded sample of labelled texts (`labels`: doc_id, label); None without any word.
+
+    Texts of more than LONGEST_SAMPLE characters are not learned from.
+    """
+    docs = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_SAMPLE)
     rows = stored(labelled_sample(docs, labels, per_language), "language-sample").orderBy("doc_id").toArrow()
     texts = [t or "" for t in rows["text"].to_pylist()]
     if not any(map(str.isalpha, "".join(texts))):

@@ -141,10 +141,15 @@ def write_shards(assigned: DataFrame, folder: str, only: list[int] | None = None
     """Write `folder`/shard=N and read all shards back.
 
     With `only`, such as `changed_shards`, the other shards' files in `folder`
-    stay as they are; `assigned` must not be read from `folder` then.
+    stay as they are; `assigned` must not be read from `folder` then. Shards of
+    `only` that hold no rows any more are overwritten by empty ones.
     """
     rows = assigned if only is None else assigned.where(F.col("shard").isin(only))
     rows.write.partitionBy("shard").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    if only:
+        filled = {r["shard"] for r in rows.select("shard").distinct().collect()}
+        for shard in set(only) - filled:  # as many as the old shards at most
+            assigned.limit(0).drop("shard").write.mode("overwrite").parquet(f"{folder}/shard={shard}")
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 

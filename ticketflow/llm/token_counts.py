@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketflow.llm.storage import stored
 from ticketflow.llm.tokenizing import spaced_tokens, tokenizer_file
 from ticketflow.session import path_exists, table, work_folder
 
@@ -64,8 +65,8 @@ def add_missing_counts(texts: DataFrame, tokenizer: str, cache: str) -> None:
 
 def cached_counts(spark: SparkSession, tokenizer: str, cache: str) -> DataFrame:
     """The stored counts of one vocabulary: digest, n_tokens."""
-    stored = spark.read.schema(CACHE_SCHEMA).parquet(cache)
-    return stored.where(F.col("tokenizer") == tokenizer_digest(tokenizer)).select("digest", "n_tokens")
+    counts = spark.read.schema(CACHE_SCHEMA).parquet(cache)
+    return counts.where(F.col("tokenizer") == tokenizer_digest(tokenizer)).select("digest", "n_tokens")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
@@ -93,3 +94,35 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         tokenizer_file("byte_bpe_50k.json"),
         work_folder(spark, "token-counts"),
     )
+
+
+#: Longest runs of characters without the Unicode property White_Space.
+WORD = r"[^\u0009-\u000D\u0020\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+
+
+def count_words(docs: DataFrame, cache: str, word: str = WORD) -> DataFrame:
+    """Count the tokens of every text where a token is what the pattern `word` matches.
+
+    Returns one row per row of `docs` (doc_id, text): doc_id, tokens, and
+    from_cache, which tells whether an earlier run over the same `cache` had
+    counted the same text, under whatever id. Other texts are counted once and
+    added to the cache. A null text has null tokens.
+    """
+    spark, version = docs.sparkSession, hashlib.sha256(word.encode()).hexdigest()
+    texts = docs.where("text IS NOT NULL").select(content_digest(F.col("text")).alias("digest"), "text").distinct()
+    known = spark.createDataFrame([], CACHE_SCHEMA)
+    if path_exists(spark, cache):
+        known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
+    tokens = F.coalesce("n_tokens", F.regexp_count("text", F.lit(word)).cast("long")).alias("tokens")
+    counts = stored(texts.join(known, "digest", "left").select("digest", tokens, F.col("n_tokens").isNotNull().alias("from_cache")), "word-counts")
+    new = counts.where("NOT from_cache").select(F.lit(version).alias("tokenizer"), "digest", F.col("tokens").alias("n_tokens"))
+    new.write.mode("append").parquet(cache)
+    keyed = docs.select("doc_id", F.when(F.col("text").isNotNull(), content_digest(F.col("text"))).alias("digest"))
+    return keyed.join(counts, "digest", "left").select("doc_id", "tokens", F.coalesce("from_cache", F.lit(False)).alias("from_cache"))
+
+
+def recounted_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of the second delivery of documents, reusing those of the first."""
+    deliveries, cache = table(spark, folder, "document_deliveries"), work_folder(spark, "word-counts-cache")
+    count_words(deliveries.where("delivery = 1"), cache)
+    return count_words(deliveries.where("delivery = 2"), cache)

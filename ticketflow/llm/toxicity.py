@@ -35,18 +35,31 @@ TOXIC = 0.7
 def slices(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Join texts into byte arrays of bounded size, with the number of the text of each byte.
 
-    Texts are lower-cased and set apart by more spaces than any n-gram has.
+    Texts are lower-cased and set apart by more spaces than any n-gram has. A
+    longer text comes in overlapping parts, which together hold all its n-grams.
     """
-    gap = " " * max(LENGTHS)
-    start = 0
-    while start < len(texts):
-        end, size, parts = start, 0, []
-        while end < len(texts) and (not parts or size < SLICE):
-            parts.append(f"{gap}{texts[end].lower()}{gap}".replace("\n", " ").encode("utf-8", "replace"))
-            size += len(parts[-1])
-            end += 1
-        yield np.frombuffer(b"".join(parts), np.uint8), np.repeat(np.arange(start, end, dtype=np.int32), [len(p) for p in parts])
-        start = end
+    gap, overlap = " " * max(LENGTHS), max(LENGTHS) - 1
+    waiting, size = [], 0
+
+    def joined(parts: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        owner = np.repeat(np.array([i for i, _ in parts], np.int32), [len(p) for _, p in parts])
+        return np.frombuffer(b"".join(p for _, p in parts), np.uint8), owner
+
+    for i, text in enumerate(texts):
+        for at in range(0, max(len(text), 1), SLICE):
+            ends = at + SLICE >= len(text)
+            part = text[at : at + SLICE + (0 if ends else overlap)].lower()
+            part = f"{'' if at else gap}{part}{gap if ends else ''}".replace("\n", " ").encode("utf-8", "replace")
+            if len(text) > SLICE:
+                yield joined([(i, part)])
+                continue
+            waiting.append((i, part))
+            size += len(part)
+            if size >= SLICE:
+                yield joined(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield joined(waiting)
 
 
 def ngram_slots(data: np.ndarray) -> Iterator[np.ndarray]:
@@ -141,9 +154,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
     x = ratios[slot]
     slots, column = np.unique(slot, return_inverse=True)
     weight, bias, step = np.full(len(slots), 0.05), 0.0, np.full(len(slots) + 1, 1e-8)
+    share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())  # both labels weigh the same, however few texts have one
     for _ in range(rounds):  # logistic regression with steps scaled by past gradients
         p = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weight[column] * x, len(y)) + bias, -30, 30)))
-        error = (p - y) / len(y)
+        error = (p - y) * share
         gradient = np.append(np.bincount(column, error[owner] * x, len(slots)) + 1e-5 * weight, error.sum())
         step += gradient**2
         change = 0.1 * gradient / np.sqrt(step)
