@@ -34,6 +34,8 @@ SIMILAR = 90
 SMALLEST = 9
 #: Tokens of the members of a group, on average, and of the visitors that one task compares with it.
 GROUP_TOKENS = 500_000
+#: Bits that mark the documents whose full sets are needed.
+SLOTS = 1 << 24
 
 
 def tokens_read(n: F.Column) -> F.Column:
@@ -76,16 +78,29 @@ def token_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, low array<long>")
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
-    """All tokens of every document: node, tokens."""
+def full_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """All tokens of every document in `lists`, and of a few others: node, tokens.
+
+    The documents are marked in a bitmap of fixed size, so their texts are picked
+    where they are read and never shuffled.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(SLOTS)) + 1
+    bits = lists.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    size = 1 << 12  # bytes in one of Spark's bitmaps
+    packed = np.zeros((-(-SLOTS // (8 * size)), size), np.uint8)
+    for row in bits.collect():  # SLOTS bits in all
+        packed[row["at"] - 1] = np.frombuffer(row["bits"], np.uint8)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(packed.ravel(), bitorder="little").astype(bool)
         for whole in batches:
+            whole = whole.filter(pa.array(marked[whole["slot"].to_numpy()]))
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], set_column(list(shingle_sets(batch["text"], WORDS)))], ["node", "tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "node long, tokens array<long>")
+    wanted = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLOTS)).alias("slot"))
+    return wanted.mapInArrow(read, "node long, tokens array<long>")
 
 
 def rare_tokens(nodes: DataFrame) -> DataFrame:
@@ -106,7 +121,7 @@ def rare_tokens(nodes: DataFrame) -> DataFrame:
 
 
 def with_lonely_tokens(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count in `alone` all tokens that no other listed document has; leave out documents with too many of them."""
+    """Count in `alone` all tokens that no other set has; leave out documents with too many of them."""
     once = sets.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("held"))
     lonely = stored(once.where("held = 1").groupBy("node").agg(F.count("*").alias("lonely")), "lonely-tokens")
     lists = lists.join(lonely, "node", "left").select("token", "node", "n", F.coalesce("lonely", F.lit(0)).alias("alone"))
@@ -237,8 +252,7 @@ def join_documents(docs: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFra
     classes = stored(read.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "token-classes")
     nodes = read.where(F.col("n_shingles") >= SMALLEST).join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     lists = stored(rare_tokens(nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "low")), "token-lists")
-    meeting = lists.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(full_sets(docs.select("doc_id", "text").join(meeting, "doc_id", "left_semi")), "full-token-sets")
+    sets = stored(full_sets(docs, lists), "full-token-sets")
     lists = stored(with_lonely_tokens(lists, sets), "near-token-lists")
     found = joined_groups(lists, sets, group_tokens)
     placed = stored(classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component")), "class-components")
