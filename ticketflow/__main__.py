@@ -4,6 +4,8 @@
     python -m ticketflow --list
     python -m ticketflow stream hdfs:///tickets --messages hdfs:///log     # or --servers and --topic
     python -m ticketflow stream hdfs:///tickets --messages hdfs:///log --every "10 seconds"     # until told to stop
+    python -m ticketflow stream hdfs:///live --messages hdfs:///log --totals     # into running totals
+    python -m ticketflow totals hdfs:///live
     python -m ticketflow stop hdfs:///tickets
     python -m ticketflow refresh hdfs:///tickets
     python -m ticketflow report hdfs:///tickets --k 10 --year 2014
@@ -23,7 +25,7 @@ from ticketflow.plans import jobs, operation
 from ticketflow.plans.consolidate import consolidate_partials
 from ticketflow.sources.messages import DEFAULT_TOPIC
 
-STEPS = ("stream", "stop", "refresh", "report", "consolidate")
+STEPS = ("stream", "totals", "stop", "refresh", "report", "consolidate")
 
 
 def available_jobs() -> dict[str, object]:
@@ -39,13 +41,15 @@ def available_jobs() -> dict[str, object]:
 
 
 def run_step(spark: SparkSession, args: argparse.Namespace, options: dict[str, int]) -> DataFrame | None:
-    """Run a step over the base folder `args.folder`; only a report has a result."""
+    """Run a step over the base folder `args.folder`; only totals and a report have a result."""
     if args.job == "stream":
-        source = dict(path=args.messages, bootstrap_servers=args.servers, topic=args.topic)
+        source = dict(path=args.messages, bootstrap_servers=args.servers, topic=args.topic, totals=args.totals)
         if args.every:
             operation.stream_until_stopped(spark, args.folder, args.every, **source)
         else:
             operation.stream_new(spark, args.folder, **source)
+    elif args.job == "totals":
+        return operation.live_tables(spark, args.folder)
     elif args.job == "stop":
         operation.stop_stream(spark, args.folder)
     elif args.job == "refresh":
@@ -65,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     parser.add_argument("--messages", help="message folder to stream")
     parser.add_argument("--every", help="keep streaming and look for new messages at this interval, such as '10 milliseconds'")
+    parser.add_argument("--totals", action="store_true", help="stream into running totals, not into partial tables")
     parser.add_argument("--servers", help="Kafka servers to stream from")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic")
     parser.add_argument("--k", type=int, help="rows of a top list, where the job has one")

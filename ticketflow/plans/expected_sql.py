@@ -601,3 +601,4 @@ STREAM_AND_REFRESH_SQL = _outputs({
     name: (sql, _OUTPUT_KEYS[name])
     for name, sql in _tables_from_summaries(_MESSAGE_SUMMARIES).items()
 })
+LIVE_TOTALS_SQL = STREAM_AND_REFRESH_SQL

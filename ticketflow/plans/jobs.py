@@ -5,6 +5,7 @@ Each job takes a SparkSession and a folder holding the input tables as
 
 * `ticket_lines` - raw CSV export lines (`source_file`, `line_no`, `line`);
 * `ticket_messages` - the keyed JSON message log, broker-shaped;
+* `relayed_messages` - another such log, with less regular JSON;
 * `<summary>_partials` - per-micro-batch count tables written by the
   streaming summaries (`state_partials`, `month_partials`, ...).
 
@@ -23,8 +24,9 @@ from ticketflow.operators import parse
 from ticketflow.operators import reports as rep
 from ticketflow.operators.audit import audit_fields
 from ticketflow.operators.profiles import location_profiles as profile_locations
-from ticketflow.operators.summaries import SUMMARIES, compact, compact_all, summarize
+from ticketflow.operators.summaries import SUMMARIES, all_summaries, compact, compact_all, summarize
 from ticketflow.operators.summaries import rollup_reasons as rollup
+from ticketflow.plans.operation import live_tables, stream_new
 from ticketflow.plans.refresh import partial_paths, read_outputs
 from ticketflow.plans.refresh import refresh_all as refresh_outputs
 from ticketflow.plans.refresh import refresh_table as refresh_one
@@ -291,6 +293,19 @@ def stream_and_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_outputs(spark, f"{base}/output")
 
 
+def live_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the message log into running totals, and return them as the nine output tables."""
+    base = work_folder(spark, "live-totals")
+    stream_new(spark, base, totals=True, path=_messages_path(folder))
+    return live_tables(spark, base)
+
+
+def relayed_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight summaries of the messages that other makers' devices relayed, in one pass over their log."""
+    keep_last_members(spark)
+    return all_summaries(msg.admitted_tickets(table(spark, folder, "relayed_messages")))
+
+
 # ---------------------------------------------------------------- partials
 
 def _compact_job(name: str):

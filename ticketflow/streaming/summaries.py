@@ -81,19 +81,30 @@ def start_ticket_summary_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_summary_batch(batch, batch_id, base, names)
 
-    return _start(spark, tickets, write_batch, base, checkpoint, trigger, query_name)
+    checkpoint = checkpoint or f"{base}/_checkpoints/summaries"
+    return start_batches(spark, tickets, write_batch, partials_path(base), checkpoint, trigger, query_name)
 
 
-def _start(spark, rows, write_batch, base, checkpoint, trigger, query_name) -> StreamingQuery:
-    checkpoint = checkpoint or f"{base}/_checkpoints/summaries"
-    if not path_exists(spark, checkpoint) and path_exists(spark, partials_path(base)):
+def start_batches(
+    spark: SparkSession,
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    tables: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that stores every micro-batch under its id in `tables`, which `checkpoint` guards."""
+    if not path_exists(spark, checkpoint) and path_exists(spark, tables):
         raise RuntimeError(
-            f"partial tables exist under {base} but checkpoint {checkpoint} does not; "
+            f"tables exist at {tables} but checkpoint {checkpoint} does not; "
             "batch ids would restart and overwrite them"
         )
 
     writer = (
-        rows.writeStream.foreachBatch(write_batch)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
@@ -127,7 +138,8 @@ def start_summary_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_message_batch(batch, batch_id, base, names, transform)
 
-    return _start(spark, messages, write_batch, base, checkpoint, trigger, query_name)
+    checkpoint = checkpoint or f"{base}/_checkpoints/summaries"
+    return start_batches(spark, messages, write_batch, partials_path(base), checkpoint, trigger, query_name)
 
 
 def drain(query: StreamingQuery) -> None:
