@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ticketflow.llm import ngram_join
 from ticketflow.llm.shingles import shingle_sets
@@ -85,3 +86,13 @@ def test_sets_of_long_texts_do_not_depend_on_how_they_are_read():
         assert [len(s) for s in whole] == [len(token_set(t.as_py(), n)) for t in texts]
         for part in (10, 50, 300):
             assert all(np.array_equal(a, b) for a, b in zip(whole, shingle_sets(texts, n, part), strict=True))
+
+
+def test_tokens_of_very_many_documents(spark):
+    """Every document starts with the same words; only pairs are similar."""
+    start = " ".join(f"word{i}" for i in range(20))
+    texts = [(i, f"{start} " + " ".join(f"own{i // 2}x{k}" for k in range(30)) + f" last{i}") for i in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    low = ngram_join.token_sets(docs).select(F.col("doc_id").alias("node"), "low")
+    assert 0 < ngram_join.frequent_tokens(low).count() <= ngram_join.MOST_FREQUENT
+    assert {r.doc_id: r.component_id for r in ngram_join.join_documents(docs).collect()} == {i: i - i % 2 for i in range(4000)}

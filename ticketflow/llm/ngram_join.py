@@ -34,6 +34,8 @@ SIMILAR = 90
 SMALLEST = 9
 #: Tokens of the members of a group, on average, and of the visitors that one task compares with it.
 GROUP_TOKENS = 500_000
+#: A token is frequent when it makes up more than one in this many.
+MOST_FREQUENT = 1_000
 #: Bits that mark the documents whose full sets are needed.
 SLOTS = 1 << 24
 
@@ -103,6 +105,17 @@ def full_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
     return wanted.mapInArrow(read, "node long, tokens array<long>")
 
 
+def frequent_tokens(nodes: DataFrame) -> DataFrame:
+    """Tokens that would crowd a task, at most MOST_FREQUENT, with about how often they occur: token, frequent.
+
+    One node in 100 tells which they are. Others may go unnoticed: that costs time, not links.
+    """
+    some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(100)) == 0)
+    least = (some.agg(F.sum(F.size("low"))).first()[0] or 0) // MOST_FREQUENT + 10
+    counts = some.select(F.explode("low").alias("token")).groupBy("token").count().where(F.col("count") > least)
+    return stored(counts.select("token", (F.col("count") * 100).alias("frequent")), "frequent-tokens")
+
+
 def rare_tokens(nodes: DataFrame) -> DataFrame:
     """The tokens by which similar documents can meet: token, node, n, alone.
 
@@ -110,10 +123,13 @@ def rare_tokens(nodes: DataFrame) -> DataFrame:
     counts them, and a document with more of them than a similar one may lack is
     left out.
     """
-    tokens = nodes.select("node", "n", F.explode("low").alias("token"))
-    shared = stored(tokens.groupBy("token").count().where("count > 1"), "shared-tokens")
+    tokens = nodes.select("node", "n", F.explode("low").alias("token")).join(F.broadcast(frequent_tokens(nodes)), "token", "left")
+    # A token is counted where its rows meet. The rows of frequent ones are spread over many tasks.
+    spread = F.when(F.col("frequent").isNotNull(), F.pmod(F.xxhash64("node"), F.lit(MOST_FREQUENT)))
+    count = F.coalesce("frequent", F.count("*").over(Window.partitionBy("token", spread)))
+    shared = tokens.withColumn("count", count).where("count > 1").select("token", "node", "n", "count")
     rarest_first = Window.partitionBy("node").orderBy("count", "token")
-    held = tokens.join(shared, "token").withColumn("rank", F.row_number().over(rarest_first)).withColumn(
+    held = shared.withColumn("rank", F.row_number().over(rarest_first)).withColumn(
         "alone", tokens_read(F.col("n")) - F.count("*").over(Window.partitionBy("node"))
     )
     needed = (F.col("alone") <= most_missing(F.col("n"))) & (F.col("rank") + F.col("alone") <= tokens_listed(F.col("n")))
@@ -251,7 +267,8 @@ def join_documents(docs: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFra
     read = stored(token_sets(docs), "token-sets")
     classes = stored(read.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "token-classes")
     nodes = read.where(F.col("n_shingles") >= SMALLEST).join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    lists = stored(rare_tokens(nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "low")), "token-lists")
+    nodes = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "low")
+    lists = stored(rare_tokens(nodes), "token-lists")
     sets = stored(full_sets(docs, lists), "full-token-sets")
     lists = stored(with_lonely_tokens(lists, sets), "near-token-lists")
     found = joined_groups(lists, sets, group_tokens)
