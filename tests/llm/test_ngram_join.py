@@ -64,17 +64,21 @@ def test_components_match_all_pairs(spark, group_tokens):
     assert ngram_join.join_documents(docs.limit(0)).count() == 0
 
 
-def test_lowest_quarters_of_similar_sets_share_enough_tokens():
-    """The fewest tokens that two lowest quarters can share, for all sizes and overlaps at the limit."""
-    for n in range(9, 400):
-        for m in range(n, n * 10 // 9 + 1):
+def test_similar_sets_share_enough_part_keys():
+    """Pairs at the limit of similarity, of all small sizes and some large ones; the differences lie on either side."""
+    rng = np.random.default_rng(2)
+    for n in [*range(9, 200), 431, 1000, 5000]:
+        for m in {n, n + 1, (n * 19) // 18, n * 10 // 9}:
             shared = -(-90 * (n + m) // 190)
             if shared > n:
                 continue
-            common = min((n + 3) // 4 - (n - shared), (m + 3) // 4 - (m - shared))
-            for size in (n, m):
-                needed = (size + 3) // 4 - (3 * size + 19) // 20 + 1
-                assert (size + 3) // 4 - common + 1 <= needed
+            for _ in range(40):
+                tokens = rng.integers(0, 1 << 63, n + m - shared, dtype=np.uint64)
+                a, b = np.sort(tokens[:n]), np.sort(tokens[n - shared :])
+                (keys, fewest), (others, least) = ngram_join.part_keys(a), ngram_join.part_keys(b)
+                common = np.intersect1d(keys, others)
+                counts = [int((common % 2 == odd).sum()) for odd in (0, 1)]
+                assert any(counts[odd] >= max(fewest[odd], least[odd]) for odd in (0, 1)), (n, m)
 
 
 def test_sets_of_long_texts_do_not_depend_on_how_they_are_read():
@@ -88,11 +92,11 @@ def test_sets_of_long_texts_do_not_depend_on_how_they_are_read():
             assert all(np.array_equal(a, b) for a, b in zip(whole, shingle_sets(texts, n, part), strict=True))
 
 
-def test_tokens_of_very_many_documents(spark):
-    """Every document starts with the same words; only pairs are similar."""
-    start = " ".join(f"word{i}" for i in range(20))
-    texts = [(i, f"{start} " + " ".join(f"own{i // 2}x{k}" for k in range(30)) + f" last{i}") for i in range(4000)]
+def test_keys_of_very_many_documents(spark):
+    """All documents share most of their words; only pairs are similar."""
+    start = " ".join(f"word{i}" for i in range(60))
+    texts = [(i, f"{start} " + " ".join(f"own{i // 2}x{k}" for k in range(9)) + f" last{i}") for i in range(4000)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    low = ngram_join.token_sets(docs).select(F.col("doc_id").alias("node"), "low")
-    assert 0 < ngram_join.frequent_tokens(low).count() <= ngram_join.MOST_FREQUENT
+    keys = ngram_join.token_sets(docs).select(F.col("doc_id").alias("node"), "keys")
+    assert 0 < ngram_join.frequent_keys(keys).count() <= ngram_join.MOST_FREQUENT
     assert {r.doc_id: r.component_id for r in ngram_join.join_documents(docs).collect()} == {i: i - i % 2 for i in range(4000)}

@@ -1,10 +1,12 @@
-"""Near-identical documents joined through a matrix of tokens and groups.
+"""Near-identical documents joined through a matrix of keys and groups.
 
 A document's tokens are its distinct runs of three words. Documents that look
-alike are put into one group, and a group is known by the union of its tokens. A
-document visits a group only if they share one of the document's rare tokens, and
-the group is opened only if its union holds enough of the document's tokens for
-any member to be similar. Members of an open group are compared in full.
+alike are put into one group, which is known by the union of its tokens. The hash
+range of the tokens is cut into more parts than two similar documents have
+differences, so at least one part is equal in both, and a key made of its tokens
+leads each of them to the other's group. The group is opened only if it holds as
+many of the document's keys as a similar member must, and its members are compared
+only if their union holds enough of the document's tokens.
 
 Only links that join components are kept, so a document never visits a group
 whose members all belong to its own component. Groups have a bounded size: a
@@ -15,7 +17,9 @@ through one member each.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketflow.llm.components import components
-from ticketflow.llm.shingles import set_column, shingle_sets
+from ticketflow.llm.shingles import mixed, set_column, shingle_sets
 from ticketflow.llm.storage import stored
 from ticketflow.session import table
 
@@ -34,50 +38,86 @@ SIMILAR = 90
 SMALLEST = 9
 #: Tokens of the members of a group, on average, and of the visitors that one task compares with it.
 GROUP_TOKENS = 500_000
-#: A token is frequent when it makes up more than one in this many.
+#: A key is frequent when it makes up more than one in this many.
 MOST_FREQUENT = 1_000
+#: Largest sizes of the ranges within which sets are cut into equally many parts.
+SIZE_LIMITS = [17]
+while SIZE_LIMITS[-1] < 1 << 40:
+    SIZE_LIMITS.append(SIZE_LIMITS[-1] * 3 // 2)
+#: Sets of up to this many parts are cut again when a part is empty.
+FEW_PARTS = 32
+#: Columns of a node's visit to a group; it is `inside` if the node is a member.
+VISIT = ["home", "part", "node", "n", "component", "inside"]
 #: Bits that mark the documents whose full sets are needed.
 SLOTS = 1 << 24
 
 
-def tokens_read(n: F.Column) -> F.Column:
-    """How many of the lowest of n tokens are looked up: a quarter.
-
-    Of two similar documents' lowest quarters, at least 15 in 100 of the tokens
-    of either are in both.
-    """
-    return F.floor((n + 3) / 4)
+def most_differences(n: int, m: int) -> int:
+    """How many tokens two similar sets of n and m tokens do not share, at most."""
+    return (n + m) * (100 - SIMILAR) // (100 + SIMILAR)
 
 
-def tokens_listed(n: F.Column) -> F.Column:
-    """How many of the tokens looked up are needed, the rarest first, to share one with every similar document."""
-    return tokens_read(n) - F.floor((3 * n + 19) / 20) + 1
+def part_keys(tokens: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Keys of a sorted set of tokens, and how many of them, even and odd ones, a similar set has at least.
 
+    Every similar set has that many of the even keys or of the odd ones. Keys are
+    even or odd by the size range for which the set was cut.
 
-def most_missing(n: F.Column) -> F.Column:
-    """How many of n tokens a similar document lacks at most."""
-    return F.floor(n * (100 - SIMILAR) / 100)
+    A set takes the parts of its own size range, and those of the range below if
+    a similar set can lie there. Empty parts have no key, as they would lead to
+    very many sets. If the only equal parts of two sets are empty, both see that
+    a part is empty and are cut anew by other hashes, until no part is. With more
+    than FEW_PARTS parts this is left out: that all parts but empty ones differ
+    then has a chance below 1 in 10**12.
+    """
+    if len(tokens) < SMALLEST:
+        return tokens[:0], [1, 1]
+    n, keys, fewest = len(tokens), [], [1, 1]
+    own = bisect_left(SIZE_LIMITS, n)
+    below = own > 0 and n * SIMILAR <= SIZE_LIMITS[own - 1] * 100
+    for size_range in range(own - below, own + 1):
+        limit = SIZE_LIMITS[size_range]
+        parts = most_differences(limit, limit * 100 // SIMILAR) + 1
+        borders = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 63) // parts)
+        values, cut = tokens, 0
+        while True:
+            at = np.append(np.searchsorted(values, borders), len(values))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(values), dtype=np.uint64)])
+            names = mixed(np.arange(parts, dtype=np.uint64) + np.uint64((size_range << 48) + (cut << 40)))
+            filled = at[1:] > at[:-1]
+            found = mixed(sums[at[1:]] - sums[at[:-1]] + names)[filled] >> np.uint64(2)
+            keys.append(found * np.uint64(2) + np.uint64(size_range % 2))
+            if not cut:
+                differences = most_differences(n, min(limit, n) if size_range < own else n * 100 // SIMILAR)
+                fewest[size_range % 2] = max(1, int(filled.sum()) - differences)
+            if parts > FEW_PARTS or filled.all():
+                break
+            cut += 1
+            values = np.sort(mixed(tokens + np.uint64(cut)) >> np.uint64(1))
+    return np.concatenate(keys), fewest
 
 
 def token_sets(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, digest of the set, and its lowest tokens."""
+    """One row per document: doc_id, n_shingles, digest of the set, and its part keys."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 1_000):
                 batch = whole.slice(at, 1_000)
-                sizes, digests, low = [], [], []
+                sizes, digests, keys, fewest = [], [], [], []
                 for tokens in shingle_sets(batch["text"], WORDS):
-                    n = len(tokens)
-                    sizes.append(n)
+                    sizes.append(len(tokens))
                     digests.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
-                    low.append(tokens[: (n + 3) // 4 if n >= SMALLEST else 0].copy())
+                    found, least = part_keys(tokens)
+                    keys.append(found)
+                    fewest.append(least)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), set_column(low)],
-                    ["doc_id", "n_shingles", "digest", "low"],
+                    [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), set_column(keys), pa.array(fewest, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "digest", "keys", "fewest"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, low array<long>")
+    columns = "doc_id long, n_shingles long, digest binary, keys array<long>, fewest array<long>"
+    return docs.select("doc_id", "text").mapInArrow(read, columns)
 
 
 def full_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -105,48 +145,25 @@ def full_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
     return wanted.mapInArrow(read, "node long, tokens array<long>")
 
 
-def frequent_tokens(nodes: DataFrame) -> DataFrame:
-    """Tokens that would crowd a task, at most MOST_FREQUENT, with about how often they occur: token, frequent.
+def frequent_keys(nodes: DataFrame) -> DataFrame:
+    """Keys that would crowd a task, at most MOST_FREQUENT: key, frequent.
 
     One node in 100 tells which they are. Others may go unnoticed: that costs time, not links.
     """
     some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(100)) == 0)
-    least = (some.agg(F.sum(F.size("low"))).first()[0] or 0) // MOST_FREQUENT + 10
-    counts = some.select(F.explode("low").alias("token")).groupBy("token").count().where(F.col("count") > least)
-    return stored(counts.select("token", (F.col("count") * 100).alias("frequent")), "frequent-tokens")
-
-
-def rare_tokens(nodes: DataFrame) -> DataFrame:
-    """The tokens by which similar documents can meet: token, node, n, alone.
-
-    `nodes` has node, n and low. Tokens of one document need no list; `alone`
-    counts them, and a document with more of them than a similar one may lack is
-    left out.
-    """
-    tokens = nodes.select("node", "n", F.explode("low").alias("token")).join(F.broadcast(frequent_tokens(nodes)), "token", "left")
-    # A token is counted where its rows meet. The rows of frequent ones are spread over many tasks.
-    spread = F.when(F.col("frequent").isNotNull(), F.pmod(F.xxhash64("node"), F.lit(MOST_FREQUENT)))
-    count = F.coalesce("frequent", F.count("*").over(Window.partitionBy("token", spread)))
-    shared = tokens.withColumn("count", count).where("count > 1").select("token", "node", "n", "count")
-    rarest_first = Window.partitionBy("node").orderBy("count", "token")
-    held = shared.withColumn("rank", F.row_number().over(rarest_first)).withColumn(
-        "alone", tokens_read(F.col("n")) - F.count("*").over(Window.partitionBy("node"))
-    )
-    needed = (F.col("alone") <= most_missing(F.col("n"))) & (F.col("rank") + F.col("alone") <= tokens_listed(F.col("n")))
-    return held.where(needed).select("token", "node", "n", "alone")
-
+    least = (some.agg(F.sum(F.size("keys"))).first()[0] or 0) // MOST_FREQUENT + 10
+    counts = some.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > least)
+    return stored(counts.select("key", F.lit(True).alias("frequent")), "frequent-keys")
 
-def with_lonely_tokens(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count in `alone` all tokens that no other set has; leave out documents with too many of them."""
-    once = sets.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("held"))
-    lonely = stored(once.where("held = 1").groupBy("node").agg(F.count("*").alias("lonely")), "lonely-tokens")
-    lists = lists.join(lonely, "node", "left").select("token", "node", "n", F.coalesce("lonely", F.lit(0)).alias("alone"))
-    return lists.where(F.col("alone") <= most_missing(F.col("n")))
 
-
-def can_hold(n: F.Column, alone: F.Column, fewest: F.Column) -> F.Column:
-    """Whether a group whose members have `fewest` lonely tokens or more can hold one similar to a document with `alone`."""
-    return (n - alone) * 100 >= (n + fewest) * SIMILAR
+def shared_keys(nodes: DataFrame) -> DataFrame:
+    """The keys that several nodes have: key, node, n, fewest. `nodes` has node, n, keys and fewest."""
+    keys = nodes.select("node", "n", "fewest", F.explode("keys").alias("key"))
+    keys = keys.withColumn("fewest", F.get("fewest", (F.col("key") % 2).cast("int"))).join(F.broadcast(frequent_keys(nodes)), "key", "left")
+    # A key is counted where its rows meet. The rows of frequent ones are spread over many tasks.
+    spread = F.when(F.col("frequent"), F.pmod(F.xxhash64("node"), F.lit(MOST_FREQUENT)))
+    held = keys.withColumn("held", F.count("*").over(Window.partitionBy("key", spread)))
+    return held.where(F.col("frequent") | (F.col("held") > 1)).select("key", "node", "n", "fewest")
 
 
 def dealt_into_groups(nodes: DataFrame, group_tokens: int) -> DataFrame:
@@ -155,20 +172,24 @@ def dealt_into_groups(nodes: DataFrame, group_tokens: int) -> DataFrame:
     return nodes.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
 
 
-def token_groups(lists: DataFrame, groups: DataFrame, facts: list[F.Column]) -> DataFrame:
-    """The token-group matrix: the groups where each listed token occurs, with `facts` of each group."""
-    group = ["home", "part"]
-    known = groups.groupBy(*group).agg(F.min("alone").alias("fewest"), *facts)
-    return lists.select("token", "node").join(groups.select("node", *group), "node").select("token", *group).distinct().join(known, group)
+def key_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The matrix of keys and groups: key, home, part for every group where a key occurs."""
+    return lists.select("key", "node").join(groups.select("node", "home", "part"), "node").select("key", "home", "part").distinct()
+
+
+def qualifying(meetings: DataFrame) -> DataFrame:
+    """The visits (VISIT) of nodes to groups that hold enough of their keys for a member to be similar."""
+    enough = meetings.withColumn("inside", F.lit(False)).groupBy(*VISIT, "fewest").count().where("count >= fewest")
+    return enough.select(*VISIT).distinct()
 
 
 def open_group(visitors: pa.Table, members: pa.Table) -> pa.Table:
     """Links (a, b) from visitors of a group to similar members, as far as they join components.
 
-    Both have node, component and tokens. A visitor that is a member (`inside`)
-    is compared with the members of larger id.
+    Both have node, component and tokens. Members that are `inside` visit, too,
+    and are compared with the members of larger id.
     """
-    if not len(visitors) or not len(members):
+    if not len(members):
         return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     nodes, component = members["node"].to_numpy(), members["component"].to_numpy().copy()
     sets = members["tokens"].combine_chunks()
@@ -184,7 +205,8 @@ def open_group(visitors: pa.Table, members: pa.Table) -> pa.Table:
         return owners[np.repeat(first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
     links, joined = [], {}
-    for node, own, inside, mine in zip(visitors["node"].to_pylist(), visitors["component"].to_pylist(), visitors["inside"].to_pylist(), visitors["tokens"]):
+    parties = [(visitors, False), (members.filter(members["inside"]), True)]
+    for node, own, mine, inside in chain(*(zip(p["node"].to_pylist(), p["component"].to_pylist(), p["tokens"], repeat(i)) for p, i in parties)):
         mine = mine.values.to_numpy()
         while own in joined:
             own = joined[own]
@@ -211,34 +233,35 @@ def open_group(visitors: pa.Table, members: pa.Table) -> pa.Table:
 
 
 def visit(visits: DataFrame, placed: DataFrame, sets: DataFrame, group_tokens: int) -> DataFrame:
-    """Open the groups of `visits` (home, part, node, n, component, inside) and return the links found."""
+    """Open the groups of `visits` (VISIT) and return the links found. Members visit from where they are."""
     group = ["home", "part"]
-    shares = visits.groupBy(*group).agg(F.ceil(F.sum("n") / group_tokens).alias("shares"))
+    shares = visits.groupBy(*group).agg(F.ceil(F.sum("n") / group_tokens).alias("shares"), F.max("inside").alias("within"))
     share = F.pmod(F.xxhash64("node"), "shares").alias("share")
-    visitors = visits.join(shares, group).select(*group, share, "node", "component", "inside").join(sets, "node")
+    visitors = visits.where(~F.col("inside")).join(shares, group).select(*group, share, "node", "component").join(sets, "node")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
-    members = placed.join(shares, group).select(*group, every, "node", "component").join(sets, "node")
+    members = placed.join(shares, group).select(*group, every, "node", "component", "within", share.alias("own"))
+    members = members.select(*group, "share", "node", "component", (F.col("within") & (F.col("share") == F.col("own"))).alias("inside")).join(sets, "node")
     members = members.select(*[F.col(c).alias(c) for c in members.columns])  # columns of their own, as both sides read `sets`
     keys = [*group, "share"]
     return stored(visitors.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(open_group, "a long, b long"), "group-links")
 
 
 def joined_groups(lists: DataFrame, sets: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Components of similar nodes that meet in `lists` (token, node, n, alone): node, component.
+    """Components of similar nodes that meet in `lists` (key, node, n, fewest): node, component.
 
-    Similar documents mostly agree in the lowest of their listed tokens, which is
+    Similar documents mostly agree in the lowest of their shared keys, which is
     their first home. Its members are compared with each other, and one member of
     every group with the other groups. Then components are the homes.
     """
-    group, visiting = ["home", "part"], ["home", "part", "node", "n", "component", "inside"]
-    reach = can_hold(F.col("n"), F.col("alone"), F.col("fewest")) & (F.struct(*group) != F.col("own"))
-    homes = lists.groupBy("node", "n", "alone").agg(F.min("token").alias("home"))
+    group = ["home", "part"]
+    elsewhere = F.struct(*group) != F.col("own")
+    homes = lists.groupBy("node", "n").agg(F.min("key").alias("home"))
     homes = stored(dealt_into_groups(homes, group_tokens).withColumn("component", F.col("node")), "groups")
-    crowds = homes.groupBy(*group).agg(F.count("*").alias("members"), F.min(F.struct("alone", F.xxhash64("node"), "node")).alias("hub"))
+    crowds = homes.groupBy(*group).agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("node"), "node")).alias("hub"))
     crowds = stored(crowds.select(*group, "members", "hub.node"), "group-hubs")
-    inside = homes.join(crowds.where("members > 1").select(*group), group).withColumn("inside", F.lit(True)).select(*visiting)
-    hubs = lists.join(crowds.select("node", F.struct(*group).alias("own")), "node").join(token_groups(lists, homes, []), "token").where(reach)
-    hubs = hubs.withColumn("component", F.col("node")).withColumn("inside", F.lit(False)).select(*visiting).distinct()
+    inside = homes.join(crowds.where("members > 1").select(*group), group).withColumn("inside", F.lit(True)).select(*VISIT)
+    hubs = lists.join(crowds.select("node", F.struct(*group).alias("own")), "node").join(key_groups(lists, homes), "key").where(elsewhere)
+    hubs = qualifying(hubs.withColumn("component", F.col("node")))
     links = visit(stored(inside.unionByName(hubs), "first-visits"), homes, sets, group_tokens)
     found = components(links)
 
@@ -247,10 +270,10 @@ def joined_groups(lists: DataFrame, sets: DataFrame, group_tokens: int = GROUP_T
     placed = placed.join(placed.groupBy("component").agg(F.count("*").alias("size")), "component")
     placed = placed.withColumn("home", F.when(F.col("size") > 1, F.col("component")).otherwise(F.col("home")))
     placed = stored(dealt_into_groups(placed, group_tokens), "regrouped")
-    matrix = token_groups(lists, placed, [F.max(F.struct("size", "component")).alias("largest")])
-    rest = lists.select("token", "node").join(placed.select("node", "n", "alone", "size", "component", F.struct(*group).alias("own")), "node")
-    rest = rest.join(matrix, "token").where(reach & (F.struct("size", "component") < F.col("largest")))
-    rest = stored(rest.withColumn("inside", F.lit(False)).select(*visiting).distinct(), "last-visits")
+    largest = placed.groupBy(*group).agg(F.max(F.struct("size", "component")).alias("largest"))
+    rest = lists.select("key", "node", "fewest").join(placed.select("node", "n", "size", "component", F.struct(*group).alias("own")), "node")
+    rest = rest.join(key_groups(lists, placed).join(largest, group), "key").where(elsewhere & (F.struct("size", "component") < F.col("largest")))
+    rest = stored(qualifying(rest), "last-visits")
     if rest.isEmpty():
         return found
     more = visit(rest, placed, sets, group_tokens)
@@ -267,10 +290,9 @@ def join_documents(docs: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFra
     read = stored(token_sets(docs), "token-sets")
     classes = stored(read.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "token-classes")
     nodes = read.where(F.col("n_shingles") >= SMALLEST).join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    nodes = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "low")
-    lists = stored(rare_tokens(nodes), "token-lists")
+    nodes = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "keys", "fewest")
+    lists = stored(shared_keys(nodes), "shared-keys")
     sets = stored(full_sets(docs, lists), "full-token-sets")
-    lists = stored(with_lonely_tokens(lists, sets), "near-token-lists")
     found = joined_groups(lists, sets, group_tokens)
     placed = stored(classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component")), "class-components")
     return read.select("doc_id", "n_shingles", "digest").join(placed, "digest", "left").select(

@@ -14,7 +14,8 @@ PART = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers one to one."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53)
     return x ^ (x >> np.uint64(32))
@@ -36,9 +37,9 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
     # A word's hash is a difference of running sums, moved to position 0.
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(data.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, len(data)))])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(data.astype(np.uint64) + np.uint64(1)) * _powers(_STEP, len(data)))])
     back = _powers(pow(_STEP, -1, 1 << 64), len(data) + 1)
-    return _mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), starts
+    return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), starts
 
 
 def _runs(words: np.ndarray, n: int) -> np.ndarray:
@@ -47,13 +48,13 @@ def _runs(words: np.ndarray, n: int) -> np.ndarray:
     runs = np.zeros(max(len(words) - n + 1, 0), np.uint64)
     for i in range(n):
         runs += words[i : i + len(runs)] * step[i]
-    return _mixed(runs) >> np.uint64(1)
+    return mixed(runs) >> np.uint64(1)
 
 
 def _short(words: np.ndarray) -> np.ndarray:
     """A text of fewer words is one shingle, apart from any of full length; a text without words has none."""
     whole = (words * _powers(_STEP, len(words))).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(words))
-    return (_mixed(whole) >> np.uint64(1))[: len(words)]
+    return (mixed(whole) >> np.uint64(1))[: len(words)]
 
 
 def _slice_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
