@@ -157,13 +157,17 @@ def frequent_keys(nodes: DataFrame) -> DataFrame:
 
 
 def shared_keys(nodes: DataFrame) -> DataFrame:
-    """The keys that several nodes have: key, node, n, fewest. `nodes` has node, n, keys and fewest."""
+    """The keys that several nodes have: key, node, n, fewest. `nodes` has node, n, keys and fewest.
+
+    Keys of nodes that share fewer than a similar set would have are left out.
+    """
     keys = nodes.select("node", "n", "fewest", F.explode("keys").alias("key"))
     keys = keys.withColumn("fewest", F.get("fewest", (F.col("key") % 2).cast("int"))).join(F.broadcast(frequent_keys(nodes)), "key", "left")
     # A key is counted where its rows meet. The rows of frequent ones are spread over many tasks.
     spread = F.when(F.col("frequent"), F.pmod(F.xxhash64("node"), F.lit(MOST_FREQUENT)))
     held = keys.withColumn("held", F.count("*").over(Window.partitionBy("key", spread)))
-    return held.where(F.col("frequent") | (F.col("held") > 1)).select("key", "node", "n", "fewest")
+    shared = held.where(F.col("frequent") | (F.col("held") > 1)).select("key", "node", "n", "fewest")
+    return shared.withColumn("shared", F.count("*").over(Window.partitionBy("node", F.col("key") % 2))).where("shared >= fewest").drop("shared")
 
 
 def dealt_into_groups(nodes: DataFrame, group_tokens: int) -> DataFrame:
@@ -288,8 +292,10 @@ def join_documents(docs: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFra
     once. Rows that repeat a doc_id are one document.
     """
     read = stored(token_sets(docs), "token-sets")
-    classes = stored(read.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "token-classes")
-    nodes = read.where(F.col("n_shingles") >= SMALLEST).join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    classes = stored(read.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("members")), "token-classes")
+    # Copies are fewer than other documents, so leaving them out rarely takes a shuffle of all keys.
+    copies = read.select("doc_id", "digest").join(classes.where("members > 1"), "digest").where("doc_id <> node").select("doc_id")
+    nodes = read.where(F.col("n_shingles") >= SMALLEST).join(stored(copies, "copies"), "doc_id", "left_anti")
     nodes = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "keys", "fewest")
     lists = stored(shared_keys(nodes), "shared-keys")
     sets = stored(full_sets(docs, lists), "full-token-sets")
