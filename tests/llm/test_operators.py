@@ -178,6 +178,18 @@ def test_repeats_match_a_search_for_every_string(docs, batches, per_task, monkey
     assert got == want
 
 
+def test_the_final_level_stores_only_what_repeats(spark):
+    rnd = random.Random(12)
+    texts = [prose(rnd, 200) for _ in range(8)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0], *texts[:2]])), "doc_id long, text string")
+    levels = repeats.SuffixLevels()
+    levels.add(docs.where("doc_id < 9"))
+    levels.add(docs.where("doc_id >= 9"), final=True)
+    (_, level), = levels.levels
+    assert {r.doc_id for r in level.collect()} == {9, 10}
+    assert {r.doc_id for r in levels.copies().collect()} == {8, 9, 10}
+
+
 def test_near_groups_match_all_pairs(docs):
     sets = {}
     for i, text in texts_of(docs).items():
