@@ -12,8 +12,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ticketflow.__main__ import main
+from ticketflow.operators.summaries import SUMMARIES as SPECS
 from ticketflow.operators.summaries import compact_all, output_rows
 from ticketflow.plans.consolidate import consolidate_partials
 from ticketflow.plans.operation import stream_new
@@ -114,6 +116,27 @@ def test_keeping_more_batches_than_before_changes_nothing(spark, scratch):
     assert sorted(map(str, read_summaries_partials(spark, scratch).collect())) == merged
 
 
+def store_whole_batches(spark, base, batches):
+    """Store batches with `summary` as a column, one file for a whole batch."""
+    rows = [tuple(({k: None for k in KEYS} | {"summary": name, "count": b + 1}).values()) + (b,) for b in batches for name in SPECS]
+    stored = spark.createDataFrame(rows, StructType([*SUMMARIES.fields, StructField("batch_id", LongType())]))
+    stored.repartition(2, "batch_id").write.mode("append").partitionBy("batch_id").parquet(partials_path(base))
+
+
+def spoil(base, batch_id):
+    """Replace the files of a batch by text, so that opening them fails."""
+    for file in Path(partials_path(base), f"batch_id={batch_id}").glob("*.parquet"):
+        file.write_text("made up for the test")
+
+
+def test_merged_batches_are_not_opened_where_summaries_have_no_folders(spark, scratch):
+    store_whole_batches(spark, scratch, range(5))
+    assert consolidate_partials(spark, scratch, keep=2)
+    spoil(scratch, 1)
+    rows = read_summaries_partials(spark, scratch).groupBy("batch_id").agg(F.sum("count")).collect()
+    assert sorted(map(tuple, rows)) == [(2, 6 * len(SPECS)), (3, 4 * len(SPECS)), (4, 5 * len(SPECS))]
+
+
 def deliver(spark, log, makes, partition):
     rows = [("P", TICKET.format(m) if m else "{broken", "t", partition, i) for i, m in enumerate(makes)]
     publish_messages(spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long"), path=log)

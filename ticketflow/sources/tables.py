@@ -10,7 +10,8 @@ The streaming and backfill jobs keep all eight partial tables in one dataset,
 is one distributed write of one folder, and writing it again replaces all that
 it wrote before, also where it now has fewer rows or none. The partial table of
 one summary is the dataset filtered on `summary`, which Spark prunes to its
-folders.
+folders. Batches stored in bulk may keep `summary` as a column instead, one file
+for a whole batch, if all of the dataset does.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketflow.operators.summaries import SUMMARIES as SPECS
 from ticketflow.schemas import ACCOUNTS, COUNTED, QUARANTINED, SUMMARIES
 from ticketflow.session import matching_paths
 
@@ -140,6 +142,19 @@ def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
     return rows if rows is None else rows.where(~F.col("summary").isin(COUNTED, QUARANTINED))
 
 
+def after_batches(rows: DataFrame, upto: dict[str, int]) -> DataFrame:
+    """Leave out each summary's stream batches up to the given one.
+
+    Conditions on folder names, so these batches are not even opened.
+    """
+    # The batches that no summary needs are left out by their id alone, as summaries may have no folders.
+    first = min(upto.get(name, -1) for name in SPECS)
+    rows = rows.where((F.col("batch_id") > first) | (F.col("batch_id") < 0))
+    for summary, last in upto.items():
+        rows = rows.where((F.col("summary") != summary) | (F.col("batch_id") > last) | (F.col("batch_id") < 0))
+    return rows
+
+
 def read_summaries_partials(spark: SparkSession, base: str) -> DataFrame | None:
     """Every summary's partial rows under `base`, with `batch_id`; None when absent.
 
@@ -152,10 +167,7 @@ def read_summaries_partials(spark: SparkSession, base: str) -> DataFrame | None:
     merged = read_partials(spark, f"{base}/merged/generation={number}", SUMMARIES)
     if rows is None:
         return merged
-    # Conditions on folder names, so merged batches are not even opened.
-    for summary, last in upto.items():
-        rows = rows.where((F.col("summary") != summary) | (F.col("batch_id") > last) | (F.col("batch_id") < 0))
-    return rows.unionByName(merged)
+    return after_batches(rows, upto).unionByName(merged)
 
 
 def read_summary_partials(
