@@ -137,6 +137,15 @@ def test_merged_batches_are_not_opened_where_summaries_have_no_folders(spark, sc
     assert sorted(map(tuple, rows)) == [(2, 6 * len(SPECS)), (3, 4 * len(SPECS)), (4, 5 * len(SPECS))]
 
 
+def test_counted_batches_are_not_opened_where_summaries_have_no_folders(spark, scratch):
+    store_whole_batches(spark, scratch, range(3))
+    refresh_new_batches(spark, scratch)
+    spoil(scratch, 1)
+    store_whole_batches(spark, scratch, [3])
+    changed = refresh_new_batches(spark, scratch).collect()
+    assert {(r.previous_count, r["count"]) for r in changed} == {(6, 10)} and len(changed) == len(SPECS) + 1
+
+
 def deliver(spark, log, makes, partition):
     rows = [("P", TICKET.format(m) if m else "{broken", "t", partition, i) for i, m in enumerate(makes)]
     publish_messages(spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long"), path=log)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticketflow import schemas as s
 from ticketflow.operators.summaries import output_rows
 from ticketflow.session import matching_paths, modified_at, path_exists
-from ticketflow.sources.tables import last_merge, partials_path, read_batches, read_summaries_partials
+from ticketflow.sources.tables import after_batches, last_merge, partials_path, read_batches, read_summaries_partials
 
 _BATCHES = "summary string, batch_id long, written long"
 _CHANGES = ", ".join(f"{k} {t.simpleString()}" for k, t in s.OUTPUT_KEYS)
@@ -59,10 +59,9 @@ def _backfills(spark: SparkSession, base: str) -> dict[int, int]:
 def _new_rows(rows: DataFrame, counted: list) -> DataFrame:
     """The rows of batches that `counted` (summary, batch_id) does not cover. Conditions on folder names alone."""
     for summary in {c.summary for c in counted}:
-        own = [c.batch_id for c in counted if c.summary == summary]
-        old = F.col("batch_id").between(0, max(own)) | F.col("batch_id").isin([b for b in own if b < 0])
-        rows = rows.where((F.col("summary") != summary) | ~old)
-    return rows
+        backfills = [c.batch_id for c in counted if c.summary == summary and c.batch_id < 0]
+        rows = rows.where((F.col("summary") != summary) | ~F.col("batch_id").isin(backfills))
+    return after_batches(rows, {c.summary: c.batch_id for c in counted if c.batch_id >= 0})
 
 
 def refresh_new_batches(spark: SparkSession, base: str) -> DataFrame:
