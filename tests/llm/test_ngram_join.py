@@ -100,3 +100,26 @@ def test_keys_of_very_many_documents(spark):
     keys = ngram_join.token_sets(docs).select(F.col("doc_id").alias("node"), "keys")
     assert 0 < ngram_join.frequent_keys(keys).count() <= ngram_join.MOST_FREQUENT
     assert {r.doc_id: r.component_id for r in ngram_join.join_documents(docs).collect()} == {i: i - i % 2 for i in range(4000)}
+
+
+def test_near_copies_do_not_meet_key_by_key(spark, monkeypatch):
+    """Every text changes other words of one passage, so most pairs share many keys and are not quite similar."""
+    rnd = random.Random(3)
+    texts = {}
+    for i in range(300):
+        words = [f"word{k}" for k in range(150)]
+        for k in rnd.sample(range(150), rnd.randint(2, 4)):
+            words[k] = f"own{i}x{k}"
+        texts[i] = " ".join(words)
+    qualifying, met = ngram_join.qualifying, []
+
+    def counted(meetings):
+        met.append(meetings.count())
+        return qualifying(meetings)
+
+    monkeypatch.setattr(ngram_join, "qualifying", counted)
+    got = ngram_join.join_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    group = groups_of({i: token_set(t) for i, t in texts.items()})
+    assert {r.doc_id: r.component_id for r in got} == group
+    assert len(set(group.values())) > 20
+    assert sum(met) < len(texts)

@@ -146,30 +146,50 @@ def full_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def frequent_keys(nodes: DataFrame) -> DataFrame:
-    """Keys that would crowd a task, at most MOST_FREQUENT: key, frequent.
+    """Keys that would crowd a task, at most MOST_FREQUENT: key, and in `frequent` about how many nodes have it.
 
     One node in 100 tells which they are. Others may go unnoticed: that costs time, not links.
     """
     some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(100)) == 0)
     least = (some.agg(F.sum(F.size("keys"))).first()[0] or 0) // MOST_FREQUENT + 10
     counts = some.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > least)
-    return stored(counts.select("key", F.lit(True).alias("frequent")), "frequent-keys")
+    return stored(counts.select("key", (F.col("count") * 100).alias("frequent")), "frequent-keys")
 
 
 def shared_keys(nodes: DataFrame) -> DataFrame:
-    """The keys that several nodes have: key, node, n, fewest. `nodes` has node, n, keys and fewest.
+    """The keys that several nodes have: key, node, n, fewest, held. `nodes` has node, n, keys and fewest.
 
+    `held` tells how many nodes have the key, of frequent ones about how many.
     Keys of nodes that share fewer than a similar set would have are left out.
     """
     keys = nodes.select("node", "n", "fewest", F.explode("keys").alias("key"))
     keys = keys.withColumn("fewest", F.get("fewest", (F.col("key") % 2).cast("int"))).join(F.broadcast(frequent_keys(nodes)), "key", "left")
     # A key is counted where its rows meet. The rows of frequent ones are spread over many tasks.
-    spread = F.when(F.col("frequent"), F.pmod(F.xxhash64("node"), F.lit(MOST_FREQUENT)))
+    spread = F.when(F.col("frequent").isNotNull(), F.pmod(F.xxhash64("node"), F.lit(MOST_FREQUENT)))
     held = keys.withColumn("held", F.count("*").over(Window.partitionBy("key", spread)))
-    shared = held.where(F.col("frequent") | (F.col("held") > 1)).select("key", "node", "n", "fewest")
+    held = held.withColumn("held", F.coalesce("frequent", "held"))
+    shared = held.where("held > 1").select("key", "node", "n", "fewest", "held")
     return shared.withColumn("shared", F.count("*").over(Window.partitionBy("node", F.col("key") % 2))).where("shared >= fewest").drop("shared")
 
 
+def common_homes(lists: DataFrame, group_tokens: int) -> DataFrame:
+    """The home of every node in `lists`: node, n, home.
+
+    It is the most common of the node's keys. So a key that many nodes have leads
+    to few homes: only keys at least as common can be homes of these nodes. Homes
+    that are linked by shared keys become one if they fit into one group together.
+    """
+    homes = lists.groupBy("node", "n").agg(F.max(F.struct("held", "key")).alias("most"))
+    homes = stored(homes.select("node", "n", F.col("most.key").alias("home")), "homes")
+    meetings = lists.select("key", "node").join(homes.select("node", "home"), "node").select("key", "home").distinct()
+    links = meetings.select("home", F.min("home").over(Window.partitionBy("key")).alias("least"))
+    linked = components(links).select(F.col("node").alias("home"), "component")
+    sizes = homes.groupBy("home").agg(F.sum("n").alias("tokens")).join(linked, "home")
+    small = sizes.groupBy("component").agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") <= group_tokens)
+    merged = sizes.select("home", "component").join(small.select("component"), "component")
+    return homes.join(merged, "home", "left").select("node", "n", F.coalesce("component", "home").alias("home"))
+
+
 def dealt_into_groups(nodes: DataFrame, group_tokens: int) -> DataFrame:
     """Deal the nodes of every home into parts of bounded size, which are the groups: adds `part`."""
     parts = nodes.groupBy("home").agg(F.ceil(F.sum("n") / group_tokens).alias("parts"))
@@ -251,32 +271,29 @@ def visit(visits: DataFrame, placed: DataFrame, sets: DataFrame, group_tokens: i
 
 
 def joined_groups(lists: DataFrame, sets: DataFrame, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Components of similar nodes that meet in `lists` (key, node, n, fewest): node, component.
+    """Components of similar nodes that meet in `lists` (key, node, n, fewest, held): node, component.
 
-    Similar documents mostly agree in the lowest of their shared keys, which is
-    their first home. Its members are compared with each other, and one member of
-    every group with the other groups. Then components are the homes.
+    Nodes that share keys mostly have one home. The members of a group are compared
+    with each other, and one member of every group with the other groups.
     """
     group = ["home", "part"]
     elsewhere = F.struct(*group) != F.col("own")
-    homes = lists.groupBy("node", "n").agg(F.min("key").alias("home"))
-    homes = stored(dealt_into_groups(homes, group_tokens).withColumn("component", F.col("node")), "groups")
+    homes = stored(dealt_into_groups(common_homes(lists, group_tokens), group_tokens).withColumn("component", F.col("node")), "groups")
+    matrix = stored(key_groups(lists, homes), "key-groups")
     crowds = homes.groupBy(*group).agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("node"), "node")).alias("hub"))
     crowds = stored(crowds.select(*group, "members", "hub.node"), "group-hubs")
     inside = homes.join(crowds.where("members > 1").select(*group), group).withColumn("inside", F.lit(True)).select(*VISIT)
-    hubs = lists.join(crowds.select("node", F.struct(*group).alias("own")), "node").join(key_groups(lists, homes), "key").where(elsewhere)
+    hubs = lists.join(crowds.select("node", F.struct(*group).alias("own")), "node").join(matrix, "key").where(elsewhere)
     hubs = qualifying(hubs.withColumn("component", F.col("node")))
     links = visit(stored(inside.unionByName(hubs), "first-visits"), homes, sets, group_tokens)
     found = components(links)
 
-    # What is still apart: the nodes of the smaller component visit the groups of the larger one.
-    placed = homes.drop("component", "part").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = placed.join(placed.groupBy("component").agg(F.count("*").alias("size")), "component")
-    placed = placed.withColumn("home", F.when(F.col("size") > 1, F.col("component")).otherwise(F.col("home")))
-    placed = stored(dealt_into_groups(placed, group_tokens), "regrouped")
+    # What is still apart lies in different groups: the nodes of the smaller component visit the groups of the larger one.
+    placed = homes.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stored(placed.join(placed.groupBy("component").agg(F.count("*").alias("size")), "component"), "joined-groups")
     largest = placed.groupBy(*group).agg(F.max(F.struct("size", "component")).alias("largest"))
     rest = lists.select("key", "node", "fewest").join(placed.select("node", "n", "size", "component", F.struct(*group).alias("own")), "node")
-    rest = rest.join(key_groups(lists, placed).join(largest, group), "key").where(elsewhere & (F.struct("size", "component") < F.col("largest")))
+    rest = rest.join(matrix.join(largest, group), "key").where(elsewhere & (F.struct("size", "component") < F.col("largest")))
     rest = stored(qualifying(rest), "last-visits")
     if rest.isEmpty():
         return found
